@@ -60,3 +60,11 @@ def left_lookup(
     return keyed.join(lookup, keyed["_lookup_key"] == lookup[lookup_key], "left").drop(
         "_lookup_key", lookup[lookup_key]
     )
+
+
+def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+    """Join condition equal on every column, NULLs compared as equal."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & left[c].eqNullSafe(right[c])
+    return cond

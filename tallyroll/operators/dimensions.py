@@ -225,6 +225,16 @@ class MasterData:
     def from_feeds(cls, feeds) -> "MasterData":
         return cls(feeds.catalog_feed, feeds.version_feed, feeds.track_feed, feeds.bundle_feed)
 
+    @classmethod
+    def of_tables(cls, **tables: DataFrame) -> "MasterData":
+        """Master data whose loaded tables are given (for example, read back from storage);
+        tables not given are derived from the given ones."""
+        md = cls(None, None, None, None)
+        md.__dict__.update(tables)
+        return md
+
+    TABLES = ("artists", "catalogs", "versions", "tracks", "track_links", "bundles", "bundle_links")
+
     @cached_property
     def artists(self) -> DataFrame:
         return register_artists(self.catalog_feed, self.track_feed)

@@ -27,7 +27,7 @@ from tallyroll.operators.statements import (
 )
 from tallyroll.sources.expenses import conform_expenses
 from tallyroll.sources.feeds import Feeds
-from tallyroll.sources.sales import SALES_LAYOUTS, quarantined_rows, staged_rows
+from tallyroll.sources.sales import SALES_LAYOUTS, quarantined_rows, staged_rows, with_line_ids
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -61,6 +61,11 @@ class Books:
         table, normalize = SALES_LAYOUTS[layout]
         return normalize(getattr(self.feeds, table))
 
+    def staged_with_ids(self, layout: str) -> DataFrame:
+        """Staged rows of one layout carrying ``line_id`` for row-level corrections."""
+        table, normalize = SALES_LAYOUTS[layout]
+        return staged_rows(normalize(with_line_ids(getattr(self.feeds, table))))
+
     def staged(self, layout: str) -> DataFrame:
         return staged_rows(self.normalized(layout))
 

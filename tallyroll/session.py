@@ -6,6 +6,8 @@ On a cluster the session comes from the platform and only the SQL settings below
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins from real sizes
@@ -18,9 +20,27 @@ JOB_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A union of two children hash-partitioned alike, coalesced differently by adaptive
+    # execution, can fail to zip its inputs; planning the union without a shared output
+    # partitioning avoids it.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Run a block with one SQL setting changed, restoring it afterwards."""
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tallyroll") -> SparkSession:
     builder = (
         SparkSession.builder.master(f"local[{cores}]")

@@ -17,4 +17,6 @@ def conform_expenses(raw: DataFrame) -> DataFrame:
         source = "source_file" if field.name == "statement" else field.name
         value = F.col(source) if source in present else F.lit(None)
         out.append(value.cast(field.dataType).alias(field.name))
+    if "line_id" in present:
+        out.append(F.col("line_id"))
     return raw.select(*out)

@@ -30,6 +30,19 @@ def _null(kind: str = "string") -> Column:
     return F.lit(None).cast(kind)
 
 
+LINE_ID = "line_id"
+
+
+def with_line_ids(raw: DataFrame) -> DataFrame:
+    """Give every row read from files a stable id: a hash of its file's path and its row
+    index in that file.  Deterministic (a recomputed task gives the same ids) and unique,
+    so user corrections can name single rows, including one of several identical rows."""
+    return raw.withColumn(
+        LINE_ID,
+        F.concat_ws("#", F.hex(F.xxhash64(F.col("_metadata.file_path"))), F.col("_metadata.row_index").cast("string")),
+    )
+
+
 def _canonical(df: DataFrame, date_text: Column, **cols: Column) -> DataFrame:
     """Project ``df`` to the canonical columns; the ones not given are NULL."""
     out = []
@@ -37,6 +50,8 @@ def _canonical(df: DataFrame, date_text: Column, **cols: Column) -> DataFrame:
         value = cols.get(field.name)
         out.append((value if value is not None else _null()).cast(field.dataType).alias(field.name))
     out.append(date_text.cast("string").alias("date_text"))
+    if LINE_ID in df.columns:
+        out.append(F.col(LINE_ID))
     return df.select(*out)
 
 
@@ -293,7 +308,8 @@ SALES_LAYOUTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 def staged_rows(normalized: DataFrame) -> DataFrame:
     """Rows whose date parsed or was absent, in canonical columns."""
     ok = F.col("date_text").isNull() | F.col("date").isNotNull()
-    return normalized.where(ok).select(*STAGED_SALES_COLUMNS)
+    keep = STAGED_SALES_COLUMNS + ([LINE_ID] if LINE_ID in normalized.columns else [])
+    return normalized.where(ok).select(*keep)
 
 
 def quarantined_rows(normalized: DataFrame) -> DataFrame:
