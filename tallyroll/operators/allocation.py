@@ -139,3 +139,89 @@ def artist_expenses(expenses: DataFrame, md: MasterData, distinct: bool = True)
     ``distinct`` is False."""
     both = allocate_catalog_expenses(expenses, md).unionByName(direct_artist_expenses(expenses))
     return both.distinct() if distinct else both
+
+
+def allocation_targets(md: MasterData) -> DataFrame:
+    """Where album income goes, per edition and per bundle: one row per (member edition,
+    contributing artist) with the artist's share and the bundle's member count.
+
+    Built from master data only (its size is bounded by the catalog, not by sales), so the
+    income lines need a single fan-out join to be shared out.
+    """
+    shares = shares_with_fallback(md)
+    per_version = md.versions.select("version_number", "catalog_number").join(shares, "catalog_number")
+    by_version = per_version.select(
+        F.concat(F.lit("v\u0002"), F.col("version_number")).alias("_target"),
+        F.col("version_number").alias("_member"),
+        F.col("artist_name").alias("_artist"),
+        "share",
+        F.lit(None).cast("bigint").alias("_members"),
+    )
+    by_bundle = md.bundle_links.join(per_version, "version_number").select(
+        F.concat(F.lit("b\u0002"), F.col("bundle_number")).alias("_target"),
+        F.col("version_number").alias("_member"),
+        F.col("artist_name").alias("_artist"),
+        "share",
+        F.col("member_count").cast("bigint").alias("_members"),
+    )
+    return by_version.unionByName(by_bundle)
+
+
+def allocate_income(income: DataFrame, md: MasterData) -> DataFrame:
+    """All of a period's income allocations in one pass over the ledger.
+
+    Album lines (not master) fan out to their edition's artists, bundle lines first to their
+    member editions (net divided equally to 18 places, quantity kept); single-track and
+    master lines go wholly to the track's artist.  Lines that reach no artist (unknown
+    edition, memberless bundle, unknown ISRC) drop out.
+    """
+    album = (F.col("type") == "album") & (F.col("medium") != "master")
+    target = F.when(album & F.col("bundle_number").isNotNull(), F.concat(F.lit("b\u0002"), F.col("bundle_number"))).when(
+        album, F.concat(F.lit("v\u0002"), F.col("version_number"))
+    )
+    keyed = income.withColumn("_tk", spread_key(target, *ROW_SALT))
+    targets = allocation_targets(md)
+    joined = keyed.join(targets, keyed["_tk"] == targets["_target"], "left")
+    is_album = F.coalesce(album, F.lit(False))
+    track = (F.col("type") != "album") & (F.col("medium") != "master") & F.col("isrc").isNotNull()
+    master = (F.col("medium") == "master") & F.col("isrc").isNotNull()
+    keep = (is_album & F.col("_target").isNotNull()) | F.coalesce(track, F.lit(False)) | F.coalesce(master, F.lit(False))
+    split_net = F.when(
+        F.col("_members").isNotNull(),
+        F.round(F.col("label_net") / F.col("_members").cast("decimal(20,0)"), 18),
+    ).otherwise(F.col("label_net")).cast(AMOUNT)
+    return (
+        joined.where(keep)
+        .withColumns(
+            {
+                "version_number": F.when(is_album, F.col("_member")).otherwise(F.col("version_number")),
+                "artist_name": F.when(is_album, F.col("_artist")).otherwise(F.col("track_artist")),
+                "artist_net": F.when(is_album, (split_net * F.col("share")).cast(AMOUNT)).otherwise(F.col("label_net")),
+                "transaction_type": F.lit("income"),
+            }
+        )
+        .drop("_tk", "_target", "_member", "_artist", "_members")
+    )
+
+
+def allocate_expenses(expenses: DataFrame, md: MasterData, distinct: bool = True) -> DataFrame:
+    """All of a period's expense lines per artist in one pass: release expenses shared by
+    the release's artists (none for a release without tracks), the rest to their artist;
+    identical lines counted once unless ``distinct`` is False."""
+    shares = md.shares.select(F.col("catalog_number").alias("_cat"), F.col("artist_name").alias("_artist"), "share")
+    keyed = expenses.withColumn("_ck", spread_key(F.col("catalog_number"), "statement", "date", "net", "description"))
+    joined = keyed.join(shares, keyed["_ck"] == shares["_cat"], "left")
+    on_release = F.col("catalog_number").isNotNull()
+    out = joined.where(~on_release | F.col("_cat").isNotNull()).select(
+        "period_no",
+        F.when(on_release, F.col("_artist")).otherwise(F.col("artist_name")).alias("artist_name"),
+        "catalog_number",
+        "date",
+        F.col("vendor").alias("customer"),
+        "description",
+        "item_type",
+        "expense_type",
+        F.when(on_release, F.col("net") * F.col("share")).otherwise(F.col("net")).cast(AMOUNT).alias("artist_net"),
+        F.lit("expense").alias("transaction_type"),
+    )
+    return out.distinct() if distinct else out

@@ -215,15 +215,19 @@ class MasterData:
         version_feed: DataFrame,
         track_feed: DataFrame,
         bundle_feed: DataFrame,
+        materialize=None,
     ):
         self.catalog_feed = catalog_feed
         self.version_feed = version_feed
         self.track_feed = track_feed
         self.bundle_feed = bundle_feed
+        # Optional DataFrame -> DataFrame applied to each loaded table when first built,
+        # e.g. a checkpoint, so a job that uses a table many times computes it once.
+        self._materialize = materialize or (lambda df: df)
 
     @classmethod
-    def from_feeds(cls, feeds) -> "MasterData":
-        return cls(feeds.catalog_feed, feeds.version_feed, feeds.track_feed, feeds.bundle_feed)
+    def from_feeds(cls, feeds, materialize=None) -> "MasterData":
+        return cls(feeds.catalog_feed, feeds.version_feed, feeds.track_feed, feeds.bundle_feed, materialize)
 
     @classmethod
     def of_tables(cls, **tables: DataFrame) -> "MasterData":
@@ -237,36 +241,36 @@ class MasterData:
 
     @cached_property
     def artists(self) -> DataFrame:
-        return register_artists(self.catalog_feed, self.track_feed)
+        return self._materialize(register_artists(self.catalog_feed, self.track_feed))
 
     @cached_property
     def catalogs(self) -> DataFrame:
-        return load_catalogs(self.catalog_feed)
+        return self._materialize(load_catalogs(self.catalog_feed))
 
     @cached_property
     def catalog_per_number(self) -> DataFrame:
-        return catalog_per_number(self.catalogs)
+        return self._materialize(catalog_per_number(self.catalogs))
 
     @cached_property
     def versions(self) -> DataFrame:
-        return load_versions(self.version_feed, self.catalogs)
+        return self._materialize(load_versions(self.version_feed, self.catalogs))
 
     @cached_property
     def tracks(self) -> DataFrame:
-        return load_tracks(self.track_feed)
+        return self._materialize(load_tracks(self.track_feed))
 
     @cached_property
     def track_links(self) -> DataFrame:
-        return link_tracks(self.track_feed, self.catalogs, self.tracks)
+        return self._materialize(link_tracks(self.track_feed, self.catalogs, self.tracks))
 
     @cached_property
     def bundles(self) -> DataFrame:
-        return load_bundles(self.bundle_feed)
+        return self._materialize(load_bundles(self.bundle_feed))
 
     @cached_property
     def bundle_links(self) -> DataFrame:
-        return link_bundles(self.bundle_feed, self.versions)
+        return self._materialize(link_bundles(self.bundle_feed, self.versions))
 
     @cached_property
     def shares(self) -> DataFrame:
-        return artist_shares(self.track_links)
+        return self._materialize(artist_shares(self.track_links))

@@ -14,13 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, IntegerType, StructField, StructType
 
 from tallyroll.functions.money import CENTS, as_cents
-from tallyroll.operators.allocation import (
-    allocate_album_income,
-    allocate_master_income,
-    allocate_track_income,
-    artist_expenses,
-    split_bundles,
-)
+from tallyroll.operators.allocation import allocate_expenses, allocate_income
 from tallyroll.operators.dimensions import MasterData
 from tallyroll.sources.schemas import SETTLED_COLUMNS, STATEMENT_DETAIL, STATEMENT_DETAIL_COLUMNS
 
@@ -48,16 +42,7 @@ def generate_statement(income: DataFrame, expenses: DataFrame, md: MasterData) -
 
     ``income`` and ``expenses`` are ledger rows already tagged with ``period_no``.
     """
-    split = split_bundles(income, md.bundle_links)
-    album = allocate_album_income(split, md)
-    track = allocate_track_income(income)
-    master = allocate_master_income(income)
-    exp = artist_expenses(expenses, md)
-    parts = [album.drop("catalog_number"), track, master, exp]
-    out = _fit(parts[0])
-    for p in parts[1:]:
-        out = out.unionByName(_fit(p))
-    return out
+    return _fit(allocate_income(income, md)).unionByName(_fit(allocate_expenses(expenses, md)))
 
 
 def period_figures(detail: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from tallyroll.operators.statements import (
     statement_summary,
 )
 from tallyroll.sources.expenses import conform_expenses
+from tallyroll.plans.workspace import checkpoint_root
 from tallyroll.sources.feeds import Feeds
 from tallyroll.sources.sales import SALES_LAYOUTS, quarantined_rows, staged_rows, with_line_ids
 
@@ -45,11 +46,28 @@ def load_opening_balances(opening_feed: DataFrame, md: MasterData) -> DataFrame:
 class Books:
     """Every stage of the accounts of one feed folder, built on demand."""
 
-    def __init__(self, spark: SparkSession, feeds_dir: str, start: date | None = None, end: date | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        feeds_dir: str,
+        start: date | None = None,
+        end: date | None = None,
+        checkpoints: bool = True,
+    ):
         self.spark = spark
         self.feeds = Feeds(spark, feeds_dir)
         self.start = start
         self.end = end
+        self.checkpoints = checkpoints
+
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Cut the lineage at a stage used more than once downstream: a reliable checkpoint
+        to the session's checkpoint folder (shared storage on a cluster), so later stages
+        read it instead of recomputing it, and a lost executor never replays the feeds."""
+        if not self.checkpoints:
+            return df
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
 
     @cached_property
     def md(self) -> MasterData:
@@ -82,7 +100,7 @@ class Books:
 
     @cached_property
     def matched(self) -> DataFrame:
-        return match_staged_sales(self.staged_sales, self.md)
+        return self.materialize(match_staged_sales(self.staged_sales, self.md))
 
     @cached_property
     def flagged_sales(self) -> DataFrame:
@@ -96,7 +114,7 @@ class Books:
 
     @cached_property
     def income_ledger(self) -> DataFrame:
-        return post_income(self.matched, self.md, self.feeds.fee_settings)
+        return self.materialize(post_income(self.matched, self.md, self.feeds.fee_settings))
 
     @cached_property
     def expense_ledger(self) -> DataFrame:
@@ -118,7 +136,7 @@ class Books:
 
     @cached_property
     def detail(self) -> DataFrame:
-        return generate_statement(self.period_income, self.period_expenses, self.md)
+        return self.materialize(generate_statement(self.period_income, self.period_expenses, self.md))
 
     @cached_property
     def previous(self) -> DataFrame:

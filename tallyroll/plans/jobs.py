@@ -71,7 +71,7 @@ def store_master_data(ws: Workspace, md: MasterData) -> MasterData:
     for name in MasterData.TABLES:
         df = getattr(md, name)
         ws.replace(f"md_{name}", df.coalesce(1) if name != "track_links" else df)
-        stored[name] = ws.spark.read.parquet(ws.current(f"md_{name}"))
+        stored[name] = ws.read_path(ws.current(f"md_{name}"))
     return MasterData.of_tables(**stored)
 
 
@@ -101,7 +101,9 @@ def stage_normalized(ws: Workspace, normalized: DataFrame, files: DataFrame, fre
     ``fresh``, the whole staged table replaced); quarantine rows whose date text did not
     parse; return the per-file reconciliation of ``files`` (every (distributor, statement)
     of the input, including files cleaning emptied)."""
-    rows = _balanced(staged_rows(normalized), IMPORT_KEY)
+    # Staged rows come straight from the uploaded files (no shuffle), so each import's rows
+    # are already together and the partitioned write needs no rebalancing.
+    rows = staged_rows(normalized)
     if fresh:
         ws.replace("staged_sales", rows, IMPORT_KEY)
         ws.replace("quarantine", quarantined_rows(normalized), ["distributor"])
@@ -131,7 +133,7 @@ def reconcile(ws: Workspace, normalized: DataFrame, files: DataFrame) -> DataFra
 def stage_expenses(ws: Workspace, books: Books) -> DataFrame:
     """Stage every expense sheet (the staged table starts afresh); return per-file sheet
     rows against staged rows."""
-    ws.replace("staged_expenses", _balanced(books.staged_expenses, ["statement"]), ["statement"])
+    ws.replace("staged_expenses", books.staged_expenses, ["statement"])
     sheet = books.feeds.expense_feed.groupBy(F.col("source_file").alias("statement")).agg(F.count(F.lit(1)).alias("sheet_rows"))
     stored = ws.read("staged_expenses", STAGED_EXPENSES).groupBy("statement").agg(F.count(F.lit(1)).alias("staged_rows"))
     return sheet.join(stored, "statement", "left").select(
@@ -168,7 +170,7 @@ def review_summary(ws: Workspace, md: MasterData) -> DataFrame:
     """Store and return the review-queue sizes of every staged import."""
     summary = review.unmatched_sales_summary(review.flag_sales(staged_sales(ws), md))
     ws.replace("review_summary", summary.coalesce(1))
-    return ws.spark.read.parquet(ws.current("review_summary"))
+    return ws.read_path(ws.current("review_summary"))
 
 
 # Posting -----------------------------------------------------------------------------------
@@ -188,8 +190,8 @@ def post_staged_income(ws: Workspace, md: MasterData, fee_settings: DataFrame) -
     _register(ws, register_imports(staged, ws.spark.createDataFrame([], STAGED_EXPENSES)))
     ledger = post_income(staged, md, fee_settings)
     ws.merge_partitions("income_ledger", _balanced(ledger, IMPORT_KEY), IMPORT_KEY)
-    posted = staged.select(*IMPORT_KEY).distinct()
-    rewrite_staged_sales(ws, discard_imports(staged_sales(ws), posted))
+    # Every staged line was posted: the staged table starts empty.
+    ws.replace("staged_sales", ws.spark.createDataFrame([], STAGED_SALES), IMPORT_KEY)
     return income_ledger(ws)
 
 
@@ -198,8 +200,7 @@ def post_staged_expenses(ws: Workspace, md: MasterData) -> DataFrame:
     _register(ws, register_imports(ws.spark.createDataFrame([], STAGED_SALES), staged))
     ledger = post_expenses(staged, md)
     ws.merge_partitions("expense_ledger", _balanced(ledger, ["statement"]), ["statement"])
-    posted = staged.select("statement").distinct()
-    rewrite_staged_expenses(ws, staged_expenses(ws).join(posted, "statement", "left_anti"))
+    ws.replace("staged_expenses", ws.spark.createDataFrame([], STAGED_EXPENSES), ["statement"])
     return expense_ledger(ws)
 
 
@@ -275,9 +276,9 @@ def store_statements(
     detail = generate_statement(income, expenses, md).join(ids, "period_no")
     ws.merge_partitions("statement_detail", _balanced(detail, ["statement_id"]), ["statement_id"])
     stored_schema = StructType(list(DETAIL_SCHEMA.fields) + [StructField("statement_id", STAGED_SALES["statement"].dataType)])
-    stored = spark.read.schema(stored_schema).parquet(ws.current("statement_detail"))
+    stored = ws.read_path(ws.current("statement_detail"), stored_schema)
     stored = stored.join(ids.select("statement_id"), "statement_id", "left_semi").select(*DETAIL_COLUMNS)
     summary = statement_summary(stored, previous_balances(opening), md.artists, [p[0] for p in periods])
     chained = carry_forward(summary).join(ids, "period_no")
     ws.merge_partitions("statement_balances", chained.coalesce(1), ["statement_id"])
-    return spark.read.parquet(ws.current("statement_balances")).join(ids.select("statement_id"), "statement_id", "left_semi")
+    return ws.read_path(ws.current("statement_balances")).join(ids.select("statement_id"), "statement_id", "left_semi")

@@ -52,7 +52,7 @@ def _checked(recon: DataFrame, what: str) -> None:
 def register_artists(spark, feeds_dir):
     """The artist list from catalog and track sheets; only new names are appended."""
     b = _books(spark, feeds_dir)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
     current = ws.read("artists", b.md.artists.schema)
     new = append_new_artists(current, b.md.artists)
     ws.replace("artists", current.unionByName(new).coalesce(1))
@@ -99,9 +99,9 @@ def fee_schedule(spark, feeds_dir):
 def load_opening_balances(spark, feeds_dir):
     """Replace the stored opening balances with the sheet, resolving names exactly."""
     b = _books(spark, feeds_dir)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
     ws.replace("opening_balances", _load_opening(b.feeds.opening_feed, b.md).coalesce(1))
-    return spark.read.parquet(ws.current("opening_balances"))
+    return ws.read_path(ws.current("opening_balances"))
 
 
 def catalog_documents(spark, feeds_dir):
@@ -120,7 +120,7 @@ def bundle_documents(spark, feeds_dir):
 
 def _ingest(spark, feeds_dir, layout: str) -> DataFrame:
     b = _books(spark, feeds_dir)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
     _checked(jobs.stage_sales(ws, b, [layout]), f"staging {layout}")
     return jobs.staged_sales(ws).where(F.col("distributor") == layout).select(*SALES_COLUMNS)
 
@@ -148,7 +148,7 @@ def ingest_master_licences(spark, feeds_dir):
 def ingest_layout(spark, feeds_dir, raw: DataFrame, normalize, distributor: str) -> DataFrame:
     """Stage rows of any supported layout given as a raw DataFrame with ``source_file``,
     in a workspace of their own (keyed by the feeds folder and the distributor)."""
-    ws = Workspace.for_feeds(spark, f"{feeds_dir.rstrip('/')}#{distributor}")
+    ws = Workspace.for_run(spark, f"{feeds_dir.rstrip('/')}#{distributor}")
     files = raw.select(F.lit(distributor).alias("distributor"), F.col("source_file").alias("statement")).distinct()
     _checked(jobs.stage_normalized(ws, normalize(raw), files), f"staging {distributor}")
     return jobs.staged_sales(ws).where(F.col("distributor") == distributor).select(*SALES_COLUMNS)
@@ -156,14 +156,14 @@ def ingest_layout(spark, feeds_dir, raw: DataFrame, normalize, distributor: str)
 
 def ingest_expenses(spark, feeds_dir):
     b = _books(spark, feeds_dir)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
     _checked(jobs.stage_expenses(ws, b), "staging expenses")
     return jobs.staged_expenses(ws)
 
 
 def reconcile_imports(spark, feeds_dir):
     b = _books(spark, feeds_dir)
-    return jobs.stage_sales(Workspace.for_feeds(spark, feeds_dir), b)
+    return jobs.stage_sales(Workspace.for_run(spark, feeds_dir), b)
 
 
 def register_imports(spark, feeds_dir):
@@ -183,7 +183,7 @@ def unpriced_orders(spark, feeds_dir):
 def match_staged_sales(spark, feeds_dir):
     """Stage every sales feed, match, and rewrite the staged table with the matched lines."""
     b = _books(spark, feeds_dir)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
     _checked(jobs.stage_sales(ws, b), "staging sales")
     return jobs.match_stored(ws, b.md).select(*SALES_COLUMNS)
 
@@ -245,7 +245,7 @@ def split_pending_bundles(spark, feeds_dir):
 def post_all(spark, feeds_dir) -> Workspace:
     """Stage, match and post every sales and expense file of ``feeds_dir``."""
     b = _books(spark, feeds_dir)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
     _checked(jobs.stage_sales(ws, b), "staging sales")
     jobs.match_stored(ws, b.md)
     jobs.post_staged_income(ws, b.md, b.feeds.fee_settings)
@@ -256,7 +256,7 @@ def post_all(spark, feeds_dir) -> Workspace:
 
 def post_income(spark, feeds_dir):
     b = _books(spark, feeds_dir)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
     _checked(jobs.stage_sales(ws, b), "staging sales")
     jobs.match_stored(ws, b.md)
     return jobs.post_staged_income(ws, b.md, b.feeds.fee_settings)
@@ -264,7 +264,7 @@ def post_income(spark, feeds_dir):
 
 def post_expenses(spark, feeds_dir):
     b = _books(spark, feeds_dir)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
     _checked(jobs.stage_expenses(ws, b), "staging expenses")
     return jobs.post_staged_expenses(ws, b.md)
 
@@ -370,7 +370,7 @@ def generate_statement(spark, feeds_dir, start=None, end=None):
         start, end = start or first, end or last
     opening = _load_opening(b.feeds.opening_feed, b.md).where("known")
     jobs.store_statements(ws, b.md, [(1, start, end)], opening)
-    detail = ws.spark.read.parquet(ws.current("statement_detail"))
+    detail = ws.read_path(ws.current("statement_detail"))
     return detail.where(F.col("statement_id") == jobs.statement_id(start, end)).select(*STATEMENT_DETAIL_COLUMNS)
 
 
@@ -438,7 +438,7 @@ def close_period(spark, feeds_dir, start=None, end=None):
     """End to end: load and store master data, stage, match, report review-queue sizes,
     post, generate and store the statement, settle it against the opening balances."""
     b = _books(spark, feeds_dir)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
     md = jobs.store_master_data(ws, b.md)
     _checked(jobs.stage_sales(ws, b), "staging sales")
     jobs.match_stored(ws, md)
@@ -454,10 +454,13 @@ def close_period(spark, feeds_dir, start=None, end=None):
 
 
 def statement_registry(spark, feeds_dir):
-    """Generated statements with their periods and predecessors, and every balance source a
-    new statement may open from: the opening balances and each stored statement."""
+    """Close every calendar quarter of the posted lines, then list the generated statements
+    with their periods and predecessors, and every balance source a new statement may open
+    from: the opening balances and each stored statement."""
+    ws = post_all(spark, feeds_dir)
     b = _books(spark, feeds_dir)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    opening_rows = _load_opening(b.feeds.opening_feed, b.md).where("known")
+    jobs.store_statements(ws, b.md, quarters(*_whole_span(ws)), opening_rows)
     registry = ws.read("statement_registry", jobs.STATEMENT_REGISTRY)
     opening = _load_opening(b.feeds.opening_feed, b.md).where("known").agg(
         F.count(F.lit(1)).alias("artists"), F.sum("balance_forward").cast("decimal(18,2)").alias("total_balance")
@@ -469,7 +472,7 @@ def statement_registry(spark, feeds_dir):
     path = ws.current("statement_balances")
     if path is None:
         return opening
-    balances = spark.read.parquet(path).groupBy("statement_id").agg(
+    balances = ws.read_path(path).groupBy("statement_id").agg(
         F.count(F.lit(1)).alias("artists"), F.sum("balance_forward").cast("decimal(18,2)").alias("total_balance")
     )
     stmts = registry.join(balances, "statement_id", "left").select(
@@ -518,16 +521,16 @@ def artist_statement_documents(spark, feeds_dir, start=None, end=None):
     """Build and write one nested statement document per artist (JSON lines)."""
     b = _books(spark, feeds_dir, start, end)
     docs = documents.artist_statement_documents(b.detail, b.settled, b.md)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
     path = ws.replace("statement_documents", docs)
-    return spark.read.schema(docs.schema).parquet(path)
+    return ws.read_path(path, docs.schema)
 
 
 def export_artist_lines(spark, feeds_dir, start=None, end=None):
     """Write each artist's income lines as one CSV file per artist, in date order."""
     b = _books(spark, feeds_dir, start, end)
     lines = reports.export_lines(b.detail, b.md)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
     path = ws.new_path("artist_exports")
     (
         lines.withColumn("net", F.col("net").cast("string"))
@@ -557,7 +560,7 @@ def pending_rows_of(spark, feeds_dir) -> DataFrame:
 
 def _stage_and_match(spark, feeds_dir) -> tuple[Books, Workspace, DataFrame]:
     b = _books(spark, feeds_dir)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
     _checked(jobs.stage_sales(ws, b), "staging sales")
     return b, ws, jobs.match_stored(ws, b.md)
 
@@ -567,7 +570,7 @@ def _fix_by_rule(spark, feeds_dir, rules, apply, columns) -> DataFrame:
     rule_list = corrections.rules_from_frame(rules) if isinstance(rules, DataFrame) else list(rules)
     fixed = apply(review.flag_sales(matched, b.md), rule_list)
     ws.replace("staged_sales_fixes", fixed.hint("rebalance", *jobs.IMPORT_KEY), jobs.IMPORT_KEY)
-    stored = spark.read.schema(fixed.schema).parquet(ws.current("staged_sales_fixes"))
+    stored = ws.read_path(ws.current("staged_sales_fixes"), fixed.schema)
     jobs.rewrite_staged_sales(ws, stored)
     return stored.select(*columns)
 
@@ -592,7 +595,7 @@ def fix_isrc_by_rule(spark, feeds_dir, rules) -> DataFrame:
 
 def fix_expenses_by_rule(spark, feeds_dir, artist_map, catalog_map, type_map) -> DataFrame:
     b = _books(spark, feeds_dir)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
     _checked(jobs.stage_expenses(ws, b), "staging expenses")
     flagged = review.flag_expenses(jobs.staged_expenses(ws), b.md)
     return jobs.rewrite_staged_expenses(ws, corrections.fix_expenses_by_rule(flagged, artist_map, catalog_map, type_map))
@@ -633,7 +636,7 @@ def discard_pending_imports(spark, feeds_dir, imports: DataFrame) -> DataFrame:
     from tallyroll.operators.posting import discard_imports
 
     b = _books(spark, feeds_dir)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
     _checked(jobs.stage_sales(ws, b), "staging sales")
     kept = jobs.rewrite_staged_sales(ws, discard_imports(jobs.staged_sales(ws), imports))
     return kept.select("distributor", "statement", "date", "order_id", "upc_id", "version_number", "amount")
@@ -654,57 +657,57 @@ def retract_imports(spark, feeds_dir, imports: DataFrame) -> DataFrame:
 
 def fix_opening_balances(spark, feeds_dir, fixes: DataFrame) -> DataFrame:
     b = _books(spark, feeds_dir)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
     fixed = corrections.fix_opening_balances(b.feeds.opening_feed, fixes, b.md)
     ws.replace("opening_balances", fixed.coalesce(1))
-    return spark.read.parquet(ws.current("opening_balances"))
+    return ws.read_path(ws.current("opening_balances"))
 
 
 def merge_catalog_edits(spark, feeds_dir, edits: DataFrame) -> DataFrame:
     """Upsert release edits; the catalog table is written to a new version, then made
     current (readers of the old version are unaffected)."""
     b = _books(spark, feeds_dir)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
     ws.replace("catalogs", corrections.merge_catalog_edits(b.md.catalog_per_number, edits))
-    return spark.read.parquet(ws.current("catalogs"))
+    return ws.read_path(ws.current("catalogs"))
 
 
 def merge_fee_settings(spark, feeds_dir, changes: DataFrame) -> DataFrame:
     b = _books(spark, feeds_dir)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
     ws.replace("fee_settings", corrections.merge_fee_settings(b.feeds.fee_settings, changes).coalesce(1))
-    return spark.read.parquet(ws.current("fee_settings"))
+    return ws.read_path(ws.current("fee_settings"))
 
 
 def delete_artists(spark, feeds_dir, names: DataFrame) -> DataFrame:
     """Delete artists (with their tracks and links) unless a release names them; rewrite
     the artist, track and link tables; report per name."""
     b = _books(spark, feeds_dir)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
     report, artists, tracks, links = corrections.delete_artists(b.md, names)
     ws.replace("artist_deletions", report.coalesce(1))
     ws.replace("md_artists", artists)
     ws.replace("md_tracks", tracks)
     ws.replace("md_track_links", links)
-    return spark.read.parquet(ws.current("artist_deletions"))
+    return ws.read_path(ws.current("artist_deletions"))
 
 
 def replace_bundle_members(spark, feeds_dir, members: DataFrame) -> DataFrame:
     b = _books(spark, feeds_dir)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
     with session_setting(spark, "spark.sql.unionOutputPartitioning", "false"):
         ws.replace("md_bundle_links", corrections.replace_bundle_members(b.md.bundle_links, members, b.md.versions))
-    return spark.read.parquet(ws.current("md_bundle_links"))
+    return ws.read_path(ws.current("md_bundle_links"))
 
 
 def exclude_versions(spark, feeds_dir, skus: DataFrame, start=None, end=None) -> DataFrame:
     """Remove the listed editions' income from the stored statement detail and recompute its
     summary and balances."""
     b = _books(spark, feeds_dir, start, end)
-    ws = Workspace.for_feeds(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
     detail = _exclude_versions(b.detail, skus, b.md)
     ws.replace("excluded_statement_detail", detail)
-    stored = spark.read.parquet(ws.current("excluded_statement_detail"))
+    stored = ws.read_path(ws.current("excluded_statement_detail"))
     settled = settle(_summary(stored, b.previous, b.md.artists))
     ws.replace("excluded_statement_balances", settled.coalesce(1))
     return stored.select(
@@ -732,5 +735,5 @@ def stream_sales_inbox(spark, feeds_dir, inbox_dir: str) -> DataFrame:
     from tallyroll.streaming.inbox import stream_sales_inbox as _stream
 
     b = _books(spark, feeds_dir)
-    ws = Workspace.for_feeds(spark, inbox_dir)
+    ws = Workspace.for_run(spark, inbox_dir)
     return _stream(spark, inbox_dir, ws, b.md, b.feeds.fee_settings)

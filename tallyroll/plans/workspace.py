@@ -56,9 +56,18 @@ class Workspace:
 
     @classmethod
     def for_feeds(cls, spark: SparkSession, feeds_dir: str) -> "Workspace":
-        """The workspace of the books kept from ``feeds_dir``, under the checkpoint folder."""
+        """The lasting workspace of the books kept from ``feeds_dir``: imports staged and
+        posted in one run are there for the next."""
         key = hashlib.sha1(feeds_dir.rstrip("/").encode()).hexdigest()[:12]
-        return cls(spark, f"{checkpoint_root(spark)}/tallyroll/{key}")
+        return cls(spark, f"{checkpoint_root(spark)}/tallyroll/{key}/books")
+
+    @classmethod
+    def for_run(cls, spark: SparkSession, feeds_dir: str) -> "Workspace":
+        """A fresh workspace for one run over ``feeds_dir``: its tables hold exactly what
+        this run wrote, so the run's results never depend on earlier runs."""
+        key = hashlib.sha1(feeds_dir.rstrip("/").encode()).hexdigest()[:12]
+        run = f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        return cls(spark, f"{checkpoint_root(spark)}/tallyroll/{key}/{run}")
 
     # File-system helpers ------------------------------------------------------------------
 
@@ -89,7 +98,25 @@ class Workspace:
         path = self.current(name)
         if path is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.read_path(path, schema)
+
+    def read_path(self, path: str, schema: StructType | None = None) -> DataFrame:
+        """Read a Parquet folder.  Its partition folders (one per import) are listed by a
+        Spark job on a cluster; in local mode, where such a job buys no parallelism, the
+        driver lists them itself."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        if self.spark.sparkContext.master.startswith("local"):
+            key = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+            old = self.spark.conf.get(key, None)
+            self.spark.conf.set(key, "100000")
+            try:
+                return reader.parquet(path)
+            finally:
+                if old is None:
+                    self.spark.conf.unset(key)
+                else:
+                    self.spark.conf.set(key, old)
+        return reader.parquet(path)
 
     def new_path(self, name: str) -> str:
         """A fresh version folder of ``name``; it becomes current once a write completes."""

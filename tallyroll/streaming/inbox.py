@@ -73,6 +73,6 @@ def stream_sales_inbox(
         )
         query.awaitTermination()
     fees.unpersist()
-    return spark.read.schema(INCOME_LEDGER).parquet(ws.current(ledger_name)).where(
+    return ws.read_path(ws.current(ledger_name), INCOME_LEDGER).where(
         F.col("distributor").isin(layouts)
     )
