@@ -14,8 +14,12 @@ from tallyroll.operators.common import null_safe_on, spread_key
 from tallyroll.operators.dimensions import TRACK_KEY, MasterData, track_name_per_isrc_artist
 from tallyroll.operators.matching import ROW_SALT
 
-INCOME = F.col("transaction_type") == "income"
-EXPENSE = F.col("transaction_type") == "expense"
+def _income() -> F.Column:
+    return F.col("transaction_type") == "income"
+
+
+def _expense() -> F.Column:
+    return F.col("transaction_type") == "expense"
 
 
 def _quantity_sum() -> F.Column:
@@ -50,7 +54,7 @@ def artist_income_by_catalog(detail: DataFrame, md: MasterData) -> DataFrame:
     A line reaches releases by its edition and, through its ISRC, by every release linking a
     track of that ISRC and artist; both ways count.  Each figure is rounded on its own.
     """
-    income = detail.where(INCOME)
+    income = detail.where(_income())
     by_version = income.where(F.col("version_number").isNotNull()).join(
         edition_names(md).select("version_number", "catalog_name"), "version_number"
     ).select("artist_name", "catalog_name", "medium", "artist_net")
@@ -80,7 +84,7 @@ def artist_income_by_catalog(detail: DataFrame, md: MasterData) -> DataFrame:
 
 def artist_album_sales(detail: DataFrame, md: MasterData) -> DataFrame:
     """Per artist: income of each edition with its release name and format."""
-    rows = detail.where(INCOME & F.col("version_number").isNotNull()).join(
+    rows = detail.where(_income() & F.col("version_number").isNotNull()).join(
         edition_names(md).select("version_number", "catalog_name", "format"), "version_number", "left"
     )
     return rows.groupBy("artist_name", "catalog_name", "version_number", "format").agg(
@@ -90,21 +94,21 @@ def artist_album_sales(detail: DataFrame, md: MasterData) -> DataFrame:
 
 def artist_track_sales(detail: DataFrame, md: MasterData) -> DataFrame:
     """Per artist: single-track income by track name (namesakes merge)."""
-    rows = detail.where(INCOME & F.col("isrc").isNotNull() & F.coalesce(F.col("medium") != "master", F.lit(True)))
+    rows = detail.where(_income() & F.col("isrc").isNotNull() & F.coalesce(F.col("medium") != "master", F.lit(True)))
     named = with_track_names(rows, md)
     return named.groupBy("artist_name", "track_name").agg(as_cents(F.sum("artist_net")).alias("net"), _quantity_sum())
 
 
 def artist_master_sales(detail: DataFrame, md: MasterData) -> DataFrame:
     """Per artist: every master licence line with track name, notes and rounded net."""
-    rows = detail.where(INCOME & (F.col("medium") == "master"))
+    rows = detail.where(_income() & (F.col("medium") == "master"))
     return with_track_names(rows, md).select(
         "artist_name", "track_name", "notes", as_cents(F.col("artist_net")).alias("net")
     )
 
 
 def _expense_lines(detail: DataFrame, kind: str) -> DataFrame:
-    return detail.where(EXPENSE & (F.col("expense_type") == kind)).select(
+    return detail.where(_expense() & (F.col("expense_type") == kind)).select(
         "artist_name", "date", "item_type", F.col("customer").alias("vendor"), "description",
         as_cents(F.col("artist_net")).alias("amount"),
     )
@@ -122,13 +126,13 @@ def artist_advance_lines(detail: DataFrame) -> DataFrame:
 
 def statement_versions(detail: DataFrame, md: MasterData) -> DataFrame:
     """Distinct editions that earned income, with format and release name."""
-    skus = detail.where(INCOME & F.col("version_number").isNotNull()).select("version_number").distinct()
+    skus = detail.where(_income() & F.col("version_number").isNotNull()).select("version_number").distinct()
     return skus.join(edition_names(md).select("version_number", "format", "catalog_name"), "version_number", "left")
 
 
 def export_lines(detail: DataFrame, md: MasterData) -> DataFrame:
     """Each artist's income lines in the 14 export columns, net unrounded."""
-    rows = detail.where(INCOME & F.col("artist_name").isNotNull() & F.col("distributor").isNotNull())
+    rows = detail.where(_income() & F.col("artist_name").isNotNull() & F.col("distributor").isNotNull())
     rows = rows.join(
         edition_names(md).select("version_number", "catalog_number", "catalog_name").withColumnRenamed("catalog_number", "_cat"),
         "version_number",
