@@ -158,7 +158,7 @@ ARTIST_INCOME_BY_CATALOG_SQL = with_statement("""
 , reached AS (
   SELECT d.artist_name, e.catalog_name, d.medium, d.artist_net
   FROM detail d JOIN editions e ON d.version_number = e.version_number
-  WHERE d.transaction_type = 'income' AND d.version_number IS NOT NULL AND e.catalog_name IS NOT NULL
+  WHERE d.transaction_type = 'income' AND d.version_number IS NOT NULL
   UNION ALL
   SELECT d.artist_name, c.catalog_name, d.medium, d.artist_net
   FROM detail d

@@ -73,6 +73,8 @@ def stream_sales_inbox(
         )
         query.awaitTermination()
     fees.unpersist()
-    return ws.read_path(ws.current(ledger_name), INCOME_LEDGER).where(
-        F.col("distributor").isin(layouts)
+    return (
+        ws.read_path(ws.current(ledger_name), INCOME_LEDGER)
+        .where(F.col("distributor").isin(layouts))
+        .select(*INCOME_LEDGER.fieldNames())
     )
