@@ -41,8 +41,13 @@ def _order_key() -> F.Column:
     )
 
 
-def allocate_order_fees(lines: DataFrame, fee_settings: DataFrame) -> DataFrame:
-    """Add ``label_fee`` (cents) and ``label_net`` (amount less fee, rounded to 8 places)."""
+def allocate_order_fees(lines: DataFrame, fee_settings: DataFrame, order_lines: DataFrame | None = None) -> DataFrame:
+    """Add ``label_fee`` (cents) and ``label_net`` (amount less fee, rounded to 8 places).
+
+    ``order_lines`` (default ``lines``) are the lines the per-order sums are taken from.
+    Matching changes neither distributor, order id, medium nor amount, so the sums can come
+    from the staged lines and ``lines`` (the matched ones) is then read only once.
+    """
     settings = F.broadcast(
         fee_settings_known(fee_settings).select(
             F.col("distributor_name").alias("_fee_distributor"),
@@ -53,8 +58,9 @@ def allocate_order_fees(lines: DataFrame, fee_settings: DataFrame) -> DataFrame:
     )
     keyed = lines.withColumn("_order", _order_key())
     physical = F.col("medium") == "physical"
+    source = keyed if order_lines is None else order_lines.withColumn("_order", _order_key())
     orders = (
-        keyed.where(physical & F.col("_order").isNotNull())
+        source.where(physical & F.col("_order").isNotNull())
         .groupBy("_order")
         .agg(
             F.sum("amount").cast(AMOUNT).alias("_phys_sum"),

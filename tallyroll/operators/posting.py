@@ -39,9 +39,13 @@ def resolve_income_keys(lines: DataFrame, md: MasterData) -> DataFrame:
     )
 
 
-def post_income(matched: DataFrame, md: MasterData, fee_settings: DataFrame) -> DataFrame:
-    """The income ledger rows of matched staged lines: keys resolved, fees applied."""
-    with_fees = allocate_order_fees(matched, fee_settings)
+def post_income(
+    matched: DataFrame, md: MasterData, fee_settings: DataFrame, staged: DataFrame | None = None
+) -> DataFrame:
+    """The income ledger rows of matched staged lines: keys resolved, fees applied.  When the
+    staged lines are given, per-order fee sums are taken from them (see
+    ``allocate_order_fees``)."""
+    with_fees = allocate_order_fees(matched, fee_settings, staged)
     resolved = resolve_income_keys(with_fees, md)
     return resolved.withColumn("transaction_type", F.lit("income")).select(*INCOME_LEDGER_COLUMNS)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from datetime import date
 from functools import cached_property, reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +60,7 @@ class Books:
         self.start = start
         self.end = end
         self.checkpoints = checkpoints
+        self._kept: list[DataFrame] = []
 
     def materialize(self, df: DataFrame) -> DataFrame:
         """Cut the lineage at a stage used more than once downstream: a reliable checkpoint
@@ -71,7 +73,22 @@ class Books:
 
     @cached_property
     def md(self) -> MasterData:
-        return MasterData.from_feeds(self.feeds)
+        """Master data, each loaded table kept (memory, spilling to disk) once built: every
+        lookup of a job reads it, and it is bounded by the catalog, not by sales."""
+        if not self.checkpoints:
+            return MasterData.from_feeds(self.feeds)
+        return MasterData.from_feeds(self.feeds, self._keep)
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Drop the kept master-data tables once the job's results are written."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
 
     # Intake ---------------------------------------------------------------------------------
 
@@ -100,7 +117,7 @@ class Books:
 
     @cached_property
     def matched(self) -> DataFrame:
-        return self.materialize(match_staged_sales(self.staged_sales, self.md))
+        return match_staged_sales(self.staged_sales, self.md)
 
     @cached_property
     def flagged_sales(self) -> DataFrame:
@@ -114,7 +131,7 @@ class Books:
 
     @cached_property
     def income_ledger(self) -> DataFrame:
-        return self.materialize(post_income(self.matched, self.md, self.feeds.fee_settings))
+        return post_income(self.matched, self.md, self.feeds.fee_settings, self.staged_sales)
 
     @cached_property
     def expense_ledger(self) -> DataFrame:
@@ -136,7 +153,12 @@ class Books:
 
     @cached_property
     def detail(self) -> DataFrame:
-        return self.materialize(generate_statement(self.period_income, self.period_expenses, self.md))
+        return generate_statement(self.period_income, self.period_expenses, self.md)
+
+    @cached_property
+    def shared_detail(self) -> DataFrame:
+        """The detail checkpointed, for jobs that read it many times (statement documents)."""
+        return self.materialize(self.detail)
 
     @cached_property
     def previous(self) -> DataFrame:
