@@ -50,6 +50,7 @@ def oracle_queries() -> dict[str, str]:
         "split_bundles": s.SPLIT_BUNDLES_SQL,
         "artist_expenses": s.ARTIST_EXPENSES_SQL,
         "generate_statement": s.STATEMENT_DETAIL_SQL,
+        "statement_detail": s.STATEMENT_DETAIL_SQL,
         "sales_by_artist": s.SALES_BY_ARTIST_SQL,
         "advances_by_artist": s.ADVANCES_BY_ARTIST_SQL,
         "recoupables_by_artist": s.RECOUPABLES_BY_ARTIST_SQL,

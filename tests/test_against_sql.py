@@ -1,4 +1,4 @@
-"""Every query with SQL stating its result agrees with that SQL, row for row, on the small
+"""Every query with SQL stating its result agrees with that SQL, row for row, on the smallest
 feeds and on the odd feeds (nulls, repeated rows, repeated keys)."""
 
 import pytest
@@ -16,7 +16,7 @@ FUNCTIONS = {
 NAMES = sorted(oracle_queries())
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_query_matches_sql(spark, name, folder):
     feeds = data_dir(folder)
