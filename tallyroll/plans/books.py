@@ -11,7 +11,6 @@ from __future__ import annotations
 from datetime import date
 from functools import cached_property, reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +59,6 @@ class Books:
         self.start = start
         self.end = end
         self.checkpoints = checkpoints
-        self._kept: list[DataFrame] = []
 
     def materialize(self, df: DataFrame) -> DataFrame:
         """Cut the lineage at a stage used more than once downstream: a reliable checkpoint
@@ -73,22 +71,10 @@ class Books:
 
     @cached_property
     def md(self) -> MasterData:
-        """Master data, each loaded table kept (memory, spilling to disk) once built: every
-        lookup of a job reads it, and it is bounded by the catalog, not by sales."""
-        if not self.checkpoints:
-            return MasterData.from_feeds(self.feeds)
-        return MasterData.from_feeds(self.feeds, self._keep)
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._kept.append(kept)
-        return kept
-
-    def release(self) -> None:
-        """Drop the kept master-data tables once the job's results are written."""
-        for df in self._kept:
-            df.unpersist()
-        self._kept.clear()
+        """Master data, derived from the sheets within each plan that uses it.  (Keeping the
+        tables in memory measured no faster here and would hold memory after the job; jobs
+        that reuse master data across steps store it, see ``jobs.store_master_data``.)"""
+        return MasterData.from_feeds(self.feeds)
 
     # Intake ---------------------------------------------------------------------------------
 
