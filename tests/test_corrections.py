@@ -88,3 +88,26 @@ def test_expense_maps_apply_only_inside_their_queue(spark):
         (D("2.00"), "REAL NAME", "C1", "advance"),
         (D("3.00"), None, "C1", "recoupable"),
     ]
+
+
+def test_artist_lookup_lists_releases_editions_and_loose_tracks(spark):
+    from tallyroll.operators.reports import artist_catalogs
+
+    md = master_data(
+        spark,
+        catalogs=[("C1", "Album", "Lead"), ("C2", "Merch", "Lead"), ("C3", "Other", "Someone")],
+        versions=[("C1lp", "LP", "1", "lp", "C1"), ("C1cd", "CD", "2", "cd", "C1")],
+        tracks=[("I1", "lead", "On Album", 1, "C1"), ("I2", "lead", "Guest Spot", 1, "C3"), ("I3", "lead", None, None, None)],
+    )
+    def key(t):
+        return tuple("" if v is None else v for v in t)
+
+    got = sorted((tuple(r) for r in artist_catalogs(md, "Lead").collect()), key=key)
+    assert got == sorted([
+        ("Lead", "C1", "Album", "C1cd", "cd", None, None),
+        ("Lead", "C1", "Album", "C1lp", "lp", None, None),
+        ("Lead", "C2", "Merch", None, None, None, None),
+        ("Lead", None, None, None, None, "I2", "Guest Spot"),
+        ("Lead", None, None, None, None, "I3", None),
+    ], key=key)
+    assert artist_catalogs(md, "Nobody").count() == 0
