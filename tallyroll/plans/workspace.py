@@ -30,7 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster it must be set (shared storage every executor reaches); jobs never invent
     a machine-local folder there.  In local mode, where the driver's disk is the only
-    storage, an unset folder is replaced by a fresh temporary one, set on the session.
+    storage, an unset folder is replaced by a fresh temporary one for the session's lifetime.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
@@ -38,9 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set: point it at shared storage for the job's tables"
             )
-        root = tempfile.mkdtemp(prefix="tallyroll-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyroll-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
