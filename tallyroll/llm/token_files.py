@@ -66,38 +66,50 @@ def _loaded(tokenizer_file: str) -> PieceEncoder:
     return PieceEncoder(cut_words, lambda text: [p for p in re.split("[ \n]+", text) if p], encode, marks)
 
 
+def id_type(tokenizer_file: str) -> str:
+    """The smallest numpy type for all ids of the tokenizer."""
+    known = json.loads(tokenizer_file)
+    most = max([END_ID, *known["model"]["vocab"].values(), *(t["id"] for t in known["added_tokens"])])
+    return "<u2" if most < 1 << 16 else "<u4"
+
+
 def token_ids(docs: DataFrame, tokenizer_file: str, id_column: str, text_column: str) -> DataFrame:
-    """doc_id and ids: each document's token ids and the end id, as little-endian 32-bit integers."""
+    """doc_id and ids: each document's token ids and the end id, as integers of ``id_type``."""
+    kind = id_type(tokenizer_file)
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         ids, counts = _loaded(tokenizer_file).encode([t or "" for t in texts.to_pylist()])
         ends = np.cumsum(counts)
-        closed = np.insert(ids, ends, END_ID).astype("<u4")
+        closed = np.insert(ids, ends, END_ID).astype(kind)
         cuts = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
         return pa.array([closed[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
 
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), encode(F.col(text_column)).alias("ids"))
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch.column("ids").to_pylist():
-            more = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(counts))
-            more[: len(counts)] += counts
-            counts = more
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(counts[seen], pa.int64())], ["id", "count"])
+def _count_ids(kind: str):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in batch.column("ids").to_pylist():
+                more = np.bincount(np.frombuffer(ids, kind), minlength=len(counts))
+                more[: len(counts)] += counts
+                counts = more
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(counts[seen], pa.int64())], ["id", "count"])
+
+    return count
 
 
-def write_token_files(tokens: DataFrame, path: str) -> None:
-    """Write ``tokens`` (doc_id, ids) under ``path``, in order of doc_id, nulls first."""
+def write_token_files(tokens: DataFrame, kind: str, path: str) -> None:
+    """Write ``tokens`` (doc_id and ids, as integers of numpy's type ``kind``) under ``path``, in
+    order of doc_id, nulls first."""
     spark = tokens.sparkSession
     tokens.write.option("compression", "zstd").parquet(f"{path}/ids")
     tokens = spark.read.schema(tokens.schema).parquet(f"{path}/ids")
     # One row for each id of the vocabulary at most.
-    counted = tokens.mapInArrow(_count_ids, "id int, count long").groupBy("id").agg(F.sum("count").alias("count")).toPandas()
+    counted = tokens.mapInArrow(_count_ids(kind), "id int, count long").groupBy("id").agg(F.sum("count").alias("count")).toPandas()
     counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 1, np.int64)
     counts[counted["id"]] = counted["count"]
     lengths = code_lengths(counts, max(CODE_BITS, int(len(counted)).bit_length() + 1))
@@ -107,12 +119,12 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, first = TaskContext.get().partitionId(), 0
-        doc_ids, texts, held = [], [], 0
+        doc_ids, texts, held, width = [], [], 0, np.dtype(kind).itemsize
 
         def row() -> pa.RecordBatch:
-            bits, checkpoints = codebook.encode(np.frombuffer(b"".join(texts), "<u4").astype(np.int64))
+            bits, checkpoints = codebook.encode(np.frombuffer(b"".join(texts), kind).astype(np.int64))
             return pa.RecordBatch.from_pylist(
-                [{"part": part, "first": first, "doc_ids": doc_ids, "counts": [len(t) // 4 for t in texts], "bits": bits, "checkpoints": checkpoints.tolist()}],
+                [{"part": part, "first": first, "doc_ids": doc_ids, "counts": [len(t) // width for t in texts], "bits": bits, "checkpoints": checkpoints.tolist()}],
                 schema,
             )
 
@@ -120,7 +132,7 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
                 doc_ids.append(doc_id)
                 texts.append(ids)
-                held += len(ids) // 4
+                held += len(ids) // width
                 if held >= ROW_IDS:
                     yield row()
                     first, doc_ids, texts, held = first + held, [], [], 0
@@ -171,7 +183,7 @@ def store_tokens(docs: DataFrame, tokenizer_file: str, path: str, id_column: str
     A null text counts as empty and has the end id alone.  Repeated rows are written as often as
     they occur; other columns are not read.
     """
-    write_token_files(token_ids(docs, tokenizer_file, id_column, text_column), path)
+    write_token_files(token_ids(docs, tokenizer_file, id_column, text_column), id_type(tokenizer_file), path)
     return read_token_files(docs.sparkSession, path)
 
 
