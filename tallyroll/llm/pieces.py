@@ -30,7 +30,7 @@ for _c in range(256):
 _NOT_PLAIN = re.compile("[^\t\n\r\x20-\x7e\xa1-\xff]")
 
 GROUP_CHARS = 1 << 21
-MAX_PIECES = 600_000
+MAX_PIECES = 800_000
 
 
 def endings(data: np.ndarray, quotes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
