@@ -15,6 +15,8 @@ from tallyroll.llm.tables import read_table
 #: Share of a host's pages above which a line is boilerplate, and the pages it must stand on.
 MAX_SHARE = 0.2
 LEAST_PAGES = 3
+#: Tasks that the pages of one host are spread over.
+SPREAD = 64
 
 _BREAKS = (
     r"(?is)(?:\s*(?:<(script|style)\b.*?</\1\s*>|<!.*?>|\n"
@@ -51,8 +53,10 @@ def drop_site_lines(pages: DataFrame, max_share: float = MAX_SHARE, least_pages:
     )
     # At most (lines of an average page / max_share) for each host.
     boilerplate = frequent.groupBy("host").agg(F.collect_list("line").alias("boilerplate"))
+    spread = boilerplate.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     kept = F.when(F.col("boilerplate").isNull(), F.col("lines")).otherwise(F.filter("lines", lambda line: ~F.array_contains("boilerplate", line)))
-    return own.join(boilerplate, "host", "left").withColumn("kept", kept).select(
+    dealt = own.withColumn("share", F.pmod(F.xxhash64("page_id", "lines"), F.lit(SPREAD)).cast("int"))
+    return dealt.join(spread, ["host", "share"], "left").withColumn("kept", kept).select(
         "page_id", "host", F.array_join("kept", "\n").alias("text"),
         F.size("lines").alias("n_lines"), (F.size("lines") - F.size("kept")).alias("n_dropped"),
     )
