@@ -9,6 +9,9 @@ join and no shuffle.  Mappings and edits, which can be long, are applied with jo
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,7 +86,7 @@ def fix_expenses_by_rule(
         (type_map, "expense_type", ~F.col("type_known")),
     ]
     for i, (mapping, column, in_queue) in enumerate(specs):
-        m = mapping.toDF("_old", "_new").where(F.col("_old").isNotNull()).dropDuplicates(["_old"])
+        m = mapping.toDF("_old", "_new").where(F.col("_old").isNotNull()).groupBy("_old").agg(F.min("_new").alias("_new"))
         out = out.withColumn(f"_q{i}", in_queue)
         out = out.join(m, out[column] == m["_old"], "left")
         out = out.withColumn(
@@ -96,10 +99,10 @@ def patch_rows(rows: DataFrame, patches: DataFrame, key: str, fields: list[str])
     """Overwrite ``fields`` of the rows named by ``key`` with the patch values.
 
     A patch row sets every listed field it holds a non-NULL value for; other fields and rows
-    are unchanged.  Patches are unique per key (the last listed wins is not defined, so
-    duplicates are dropped).
+    are unchanged.  Several patches of one row all apply; where they set the same field, the
+    greatest value is taken.
     """
-    p = patches.select(F.col(key).alias("_pkey"), *[F.col(f).alias(f"_p_{f}") for f in fields]).dropDuplicates(["_pkey"])
+    p = patches.groupBy(F.col(key).alias("_pkey")).agg(*[F.max(f).alias(f"_p_{f}") for f in fields])
     out = rows.join(p, rows[key] == p["_pkey"], "left")
     for f in fields:
         out = out.withColumn(f, F.coalesce(F.col(f"_p_{f}").cast(rows.schema[f].dataType), F.col(f)))
@@ -112,8 +115,8 @@ def fix_opening_balances(opening_feed: DataFrame, fixes: DataFrame, md: MasterDa
     registered = md.artists.select(F.col("artist_name").alias("_target"))
     valid = (
         fixes.join(registered, fixes["artist_name"] == registered["_target"], "left_semi")
-        .select(F.col("written_name").alias("_written"), F.col("artist_name").alias("_fixed"))
-        .dropDuplicates(["_written"])
+        .groupBy(F.col("written_name").alias("_written"))
+        .agg(F.min("artist_name").alias("_fixed"))
     )
     out = opening_feed.join(valid, opening_feed["artist_name"] == valid["_written"], "left")
     out = out.withColumn("artist_name", F.coalesce("_fixed", "artist_name")).drop("_written", "_fixed")
@@ -230,6 +233,25 @@ def split_pending_bundles(matched: DataFrame, md: MasterData) -> DataFrame:
     return out.drop("_bundle", "_bk", "_lb", "_member", "member_count")
 
 
+def _share_of(part: Column, amount: Column, whole: Column) -> Column:
+    """part / whole x amount of three cent amounts, to 18 places.  Divided like on paper, ten
+    digits at a time, so that large products keep every place."""
+    cents = lambda c: (F.abs(c) * 100).cast("decimal(19,0)")
+    total, by = cents(part) * cents(amount), cents(whole)
+
+    def divided(number: Column) -> tuple[Column, Column]:
+        rest = number % by
+        return ((number - rest) / by).cast("decimal(28,0)"), rest.cast("decimal(19,0)")
+
+    digits, rest = divided(total.cast("decimal(38,0)"))
+    share = (digits.cast("decimal(14,0)") * F.lit(Decimal("0.01"))).cast("decimal(36,22)")
+    for places in (12, 22):
+        digits, rest = divided(rest * F.lit(Decimal(10**10)))
+        share = share + (digits.cast("decimal(10,0)") * F.lit(Decimal(1).scaleb(-places))).cast("decimal(36,22)")
+    negative = ((part < 0).cast("int") + (amount < 0).cast("int") + (whole < 0).cast("int")) % 2 == 1
+    return F.round(F.when(negative, -share).otherwise(share), 18)
+
+
 def prorate_reversals(store_sales: DataFrame) -> DataFrame:
     """Spread a transaction's payout change over its reversal lines by item total.
 
@@ -241,8 +263,28 @@ def prorate_reversals(store_sales: DataFrame) -> DataFrame:
         F.sum("item_total").alias("_t"), F.sum("change_to_payout_balance").alias("_c")
     )
     joined = rev.join(sums, ["source_file", "bandcamp_transaction_id"])
-    # Operand types chosen so the quotient keeps 25 places before rounding to 18.
-    numer = (F.col("item_total") * F.col("_c")).cast("decimal(14,4)")
-    ratio = numer / F.col("_t").cast("decimal(20,2)")
-    new_net = F.when(F.col("_t").isNull() | (F.col("_t") == 0), F.lit(None)).otherwise(F.round(ratio, 18))
+    new_net = F.when(F.col("_t") != 0, _share_of(F.col("item_total"), F.col("_c"), F.col("_t")))
     return joined.select("source_file", "bandcamp_transaction_id", "item_total", new_net.cast(AMOUNT).alias("new_net"))
+
+
+def merge_track_edits(md: MasterData, edits: DataFrame) -> DataFrame:
+    """Every recording after a batch of edits, whether it was ``edited``, and the ``catalogs`` it
+    is linked to, which an edit never changes.
+
+    An edit names a recording by ISRC and track name as they were before the batch and sets all
+    four values, NULL included; of several edits of one recording the highest edit_no wins.
+    """
+    new = {"isrc": "new_isrc", "track_name": "new_track_name", "track_number": "new_track_number", "artist_name": "new_artist_name"}
+    last = (
+        edits.groupBy(F.col("isrc").alias("_isrc"), F.col("track_name").alias("_name"))
+        .agg(F.max_by(F.struct(*new.values()), "edit_no").alias("_edit"))
+    )
+    links = md.track_links.groupBy(*[F.col(c).alias(f"_l_{c}") for c in new]).agg(F.sort_array(F.collect_set("catalog_number")).alias("catalogs"))
+    tracks = md.tracks.select(*new)
+    linked = tracks.join(links, reduce(and_, [tracks[c].eqNullSafe(links[f"_l_{c}"]) for c in new]), "left")
+    merged = linked.join(last, (F.col("isrc") == F.col("_isrc")) & (F.col("track_name") == F.col("_name")), "left")
+    edited = F.col("_isrc").isNotNull()
+    return merged.select(
+        *[F.when(edited, F.col(f"_edit.{n}")).otherwise(F.col(c)).alias(c) for c, n in new.items()],
+        edited.alias("edited"), F.coalesce("catalogs", F.array().cast("array<string>")).alias("catalogs"),
+    )

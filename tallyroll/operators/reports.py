@@ -180,6 +180,27 @@ def import_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
+def income_rollup(ledger: DataFrame) -> DataFrame:
+    """Posted income by month, distributor, medium and country, with subtotals.
+
+    ``level`` counts the columns in use, from 0 (everything) to 4; it tells a subtotal's NULL
+    from a missing value.  Amounts are rounded after summing.  The ledger is summed once, at the
+    finest level, and the subtotals are taken from those sums.
+    """
+    by = ["month", "distributor", "medium", "country"]
+    sums = ["quantity", "amount", "label_net"]
+    finest = (
+        ledger.withColumn("month", F.trunc("date", "month"))
+        .groupBy(*by)
+        .agg(F.count(F.lit(1)).alias("lines"), *[F.sum(c).alias(c) for c in sums])
+    )
+    return (
+        finest.rollup(*by)
+        .agg((F.lit(4) - F.bit_count(F.grouping_id())).cast("int").alias("level"), F.sum("lines").alias("lines"), *[F.sum(c).alias(c) for c in sums])
+        .select("level", *by, "lines", "quantity", as_cents(F.col("amount")).alias("amount"), as_cents(F.col("label_net")).alias("label_net"))
+    )
+
+
 def import_income_lines(ledger: DataFrame, distributor: str, statement: str) -> DataFrame:
     """The posted lines of one import; on a ledger partitioned by import this reads only
     that import's partition."""

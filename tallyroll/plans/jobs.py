@@ -104,15 +104,30 @@ def stage_normalized(ws: Workspace, normalized: DataFrame, files: DataFrame, fre
     # Staged rows come straight from the uploaded files (no shuffle), so each import's rows
     # are already together and the partitioned write needs no rebalancing.
     rows = staged_rows(normalized)
+    bad = quarantined_rows(normalized)
     if fresh:
         ws.replace("staged_sales", rows, IMPORT_KEY)
-        ws.replace("quarantine", quarantined_rows(normalized), ["distributor"])
+        ws.replace("quarantine", bad, IMPORT_KEY)
     else:
-        ws.merge_partitions("staged_sales", rows, IMPORT_KEY)
-        ws.merge_partitions("quarantine", quarantined_rows(normalized), ["distributor"])
+        _replace_files(ws, "staged_sales", STAGED_SALES, rows, files)
+        _replace_files(ws, "quarantine", QUARANTINE, bad, files)
     return reconcile(ws, normalized, files)
 
 
+def _replace_files(ws: Workspace, name: str, schema: StructType, rows: DataFrame, files: DataFrame) -> None:
+    """Put ``rows`` in place of all earlier rows of ``files``, also of files without new rows."""
+    if ws.current(name) is not None:
+        held = ws.read(name, schema)
+        emptied = (
+            held.select(*IMPORT_KEY).distinct()
+            .join(files, IMPORT_KEY, "left_semi")
+            .join(rows.select(*IMPORT_KEY).distinct(), IMPORT_KEY, "left_anti")
+        )
+        if not emptied.isEmpty():
+            ws.replace(name, held.join(emptied, IMPORT_KEY, "left_anti"), IMPORT_KEY)
+    ws.merge_partitions(name, rows, IMPORT_KEY)
+
+
 def reconcile(ws: Workspace, normalized: DataFrame, files: DataFrame) -> DataFrame:
     """Per file: rows kept by cleaning against rows actually staged."""
     cleaned = staged_rows(normalized).groupBy(*IMPORT_KEY).agg(F.count(F.lit(1)).alias("cleaned_rows"))

@@ -71,6 +71,14 @@ def load_tracks(spark, feeds_dir):
     return _books(spark, feeds_dir).md.tracks
 
 
+def merge_track_edits(spark, feeds_dir):
+    """Rewrite the recordings with the requested edits and return them as stored."""
+    b = _books(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
+    ws.replace("edited_tracks", corrections.merge_track_edits(b.md, b.feeds.track_edits))
+    return ws.read_path(ws.current("edited_tracks"))
+
+
 def link_tracks(spark, feeds_dir):
     return _books(spark, feeds_dir).md.track_links
 
@@ -273,6 +281,10 @@ def import_totals(spark, feeds_dir):
     return reports.import_totals(_books(spark, feeds_dir).income_ledger)
 
 
+def income_rollup(spark, feeds_dir):
+    return reports.income_rollup(_books(spark, feeds_dir).income_ledger)
+
+
 def import_sales_by_version(spark, feeds_dir):
     return reports.import_sales_by_version(_books(spark, feeds_dir).income_ledger)
 
@@ -731,9 +743,10 @@ def artist_catalogs(spark, feeds_dir, artist_name: str) -> DataFrame:
 
 def stream_sales_inbox(spark, feeds_dir, inbox_dir: str) -> DataFrame:
     """Post the sales files arriving in ``inbox_dir`` through the streaming job, matched
-    against the master data of ``feeds_dir``."""
+    against the master data of ``feeds_dir``.  Ledger and progress are kept for the inbox, so a
+    later call posts only what has arrived since."""
     from tallyroll.streaming.inbox import stream_sales_inbox as _stream
 
     b = _books(spark, feeds_dir)
-    ws = Workspace.for_run(spark, inbox_dir)
+    ws = Workspace.for_feeds(spark, inbox_dir)
     return _stream(spark, inbox_dir, ws, b.md, b.feeds.fee_settings)

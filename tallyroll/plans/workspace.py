@@ -100,21 +100,7 @@ class Workspace:
         return self.read_path(path, schema)
 
     def read_path(self, path: str, schema: StructType | None = None) -> DataFrame:
-        """Read a Parquet folder.  Its partition folders (one per import) are listed by a
-        Spark job on a cluster; in local mode, where such a job buys no parallelism, the
-        driver lists them itself."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        if self.spark.sparkContext.master.startswith("local"):
-            key = "spark.sql.sources.parallelPartitionDiscovery.threshold"
-            old = self.spark.conf.get(key, None)
-            self.spark.conf.set(key, "100000")
-            try:
-                return reader.parquet(path)
-            finally:
-                if old is None:
-                    self.spark.conf.unset(key)
-                else:
-                    self.spark.conf.set(key, old)
         return reader.parquet(path)
 
     def new_path(self, name: str) -> str:

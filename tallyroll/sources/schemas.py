@@ -101,6 +101,11 @@ EXPENSE_FEED = _schema(
     " expense_type string, description string, net cents, item_type string"
 )
 
+TRACK_EDITS = _schema(
+    "edit_no bigint, isrc string, track_name string, new_isrc string, new_track_name string,"
+    " new_track_number int, new_artist_name string"
+)
+
 FEEDS = {
     "catalog_feed": CATALOG_FEED,
     "version_feed": VERSION_FEED,
@@ -114,6 +119,7 @@ FEEDS = {
     "dist_physical": DIST_PHYSICAL,
     "master_licences": MASTER_LICENCES,
     "expense_feed": EXPENSE_FEED,
+    "track_edits": TRACK_EDITS,
 }
 
 # The canonical staged sales row every sales layout is normalised to.

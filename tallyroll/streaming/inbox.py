@@ -35,7 +35,7 @@ def _post_batch(ws: Workspace, md: MasterData, fee_settings: DataFrame, normaliz
         normalized = normalize(batch)
         ledger = post_income(match_staged_sales(staged_rows(normalized), md), md, fee_settings)
         ws.merge_partitions(ledger_name, ledger.hint("rebalance", *IMPORT_KEY), IMPORT_KEY)
-        ws.merge_partitions(f"{ledger_name}_quarantine", quarantined_rows(normalized), ["distributor"])
+        ws.merge_partitions(f"{ledger_name}_quarantine", quarantined_rows(normalized), IMPORT_KEY)
 
     return run
 
