@@ -27,6 +27,7 @@ from tallyroll.operators.statements import (
 )
 from tallyroll.plans.books import Books, union_all
 from tallyroll.plans.workspace import Workspace
+from tallyroll.sources.expenses import conform_expenses
 from tallyroll.sources.sales import SALES_LAYOUTS, quarantined_rows, staged_rows
 from tallyroll.sources.schemas import (
     EXPENSE_LEDGER,
@@ -146,10 +147,15 @@ def reconcile(ws: Workspace, normalized: DataFrame, files: DataFrame) -> DataFra
 
 
 def stage_expenses(ws: Workspace, books: Books) -> DataFrame:
-    """Stage every expense sheet (the staged table starts afresh); return per-file sheet
-    rows against staged rows."""
-    ws.replace("staged_expenses", books.staged_expenses, ["statement"])
-    sheet = books.feeds.expense_feed.groupBy(F.col("source_file").alias("statement")).agg(F.count(F.lit(1)).alias("sheet_rows"))
+    """Stage every expense sheet of the books' feeds; see ``stage_expense_sheets``."""
+    return stage_expense_sheets(ws, books.feeds.expense_feed)
+
+
+def stage_expense_sheets(ws: Workspace, sheets: DataFrame) -> DataFrame:
+    """Stage the lines of expense sheets (the staged table starts afresh); return per-file
+    sheet rows against staged rows."""
+    ws.replace("staged_expenses", conform_expenses(sheets), ["statement"])
+    sheet = sheets.groupBy(F.col("source_file").alias("statement")).agg(F.count(F.lit(1)).alias("sheet_rows"))
     stored = ws.read("staged_expenses", STAGED_EXPENSES).groupBy("statement").agg(F.count(F.lit(1)).alias("staged_rows"))
     return sheet.join(stored, "statement", "left").select(
         "statement", "sheet_rows", F.coalesce("staged_rows", F.lit(0)).cast("bigint").alias("staged_rows")

@@ -29,11 +29,13 @@ from tallyroll.operators.statements import (
     statement_total as _total,
 )
 from tallyroll.plans import jobs
-from tallyroll.plans.books import Books, load_opening_balances as _load_opening
+from tallyroll.plans.books import Books, union_all, load_opening_balances as _load_opening
 from tallyroll.plans.workspace import Workspace
 from tallyroll.session import session_setting
-from tallyroll.sources.schemas import SETTLED_COLUMNS, STATEMENT_DETAIL_COLUMNS
+from tallyroll.sources.csv import LAYOUTS
+from tallyroll.sources.schemas import FEEDS, SETTLED_COLUMNS, STATEMENT_DETAIL_COLUMNS
 from tallyroll.sources.schemas import STAGED_SALES_COLUMNS as SALES_COLUMNS
+from tallyroll.sources.uploads import UPLOADED_LINES, latest_uploads, lines_of, normalized_uploads, uploaded_lines
 
 
 def _books(spark: SparkSession, feeds_dir: str, start: date | None = None, end: date | None = None) -> Books:
@@ -162,6 +164,28 @@ def ingest_layout(spark, feeds_dir, raw: DataFrame, normalize, distributor: str)
     return jobs.staged_sales(ws).where(F.col("distributor") == distributor).select(*SALES_COLUMNS)
 
 
+def ingest_sales_csv(spark, feeds_dir):
+    """Stage the uploaded sales files of every layout, each in its last version."""
+    ws = Workspace.for_run(spark, feeds_dir)
+    files = latest_uploads(_books(spark, feeds_dir).feeds.csv_uploads).where(F.col("source").isin(list(LAYOUTS)))
+    ws.replace("uploaded_lines", uploaded_lines(files), ["source"])
+    lines = ws.read("uploaded_lines", UPLOADED_LINES)
+    normalized = union_all([normalized_uploads(lines, layout) for layout in LAYOUTS])
+    names = files.select(F.col("source").alias("distributor"), F.col("file_name").alias("statement"))
+    _checked(jobs.stage_normalized(ws, normalized, names, fresh=True), "staging uploads")
+    return jobs.staged_sales(ws).select(*SALES_COLUMNS)
+
+
+def ingest_expense_csv(spark, feeds_dir):
+    """Stage the uploaded expense sheets, each in its last version."""
+    ws = Workspace.for_run(spark, feeds_dir)
+    files = latest_uploads(_books(spark, feeds_dir).feeds.csv_uploads.where(F.col("source") == "expense"))
+    ws.replace("uploaded_lines", uploaded_lines(files), ["source"])
+    sheets = lines_of(ws.read("uploaded_lines", UPLOADED_LINES), "expense", FEEDS["expense_feed"])
+    _checked(jobs.stage_expense_sheets(ws, sheets), "staging expense uploads")
+    return jobs.staged_expenses(ws)
+
+
 def ingest_expenses(spark, feeds_dir):
     b = _books(spark, feeds_dir)
     ws = Workspace.for_run(spark, feeds_dir)

@@ -7,6 +7,7 @@ fails at the read instead of mis-typing money or keys downstream.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     DecimalType,
@@ -28,6 +29,7 @@ def _schema(spec: str) -> StructType:
         "bigint": LongType(),
         "date": DateType(),
         "boolean": BooleanType(),
+        "binary": BinaryType(),
         "cents": CENTS,
         "amount": AMOUNT,
         "percent": PERCENT,
@@ -106,6 +108,8 @@ TRACK_EDITS = _schema(
     " new_track_number int, new_artist_name string"
 )
 
+CSV_UPLOADS = _schema("upload_id bigint, source string, file_name string, content binary")
+
 FEEDS = {
     "catalog_feed": CATALOG_FEED,
     "version_feed": VERSION_FEED,
@@ -120,6 +124,7 @@ FEEDS = {
     "master_licences": MASTER_LICENCES,
     "expense_feed": EXPENSE_FEED,
     "track_edits": TRACK_EDITS,
+    "csv_uploads": CSV_UPLOADS,
 }
 
 # The canonical staged sales row every sales layout is normalised to.

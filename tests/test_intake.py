@@ -105,3 +105,29 @@ def test_rollup_levels_add_up(spark):
     assert [(r.quantity, r.amount, r.label_net) for r in rows if r.level == 0] == [(3, D("2.01"), D("3.00"))]
     assert [(r.month, r.lines, r.amount) for r in rows if r.level == 1 and r.month] == [(date(2020, 1, 1), 2, D("2.01"))]
     assert [r.label_net for r in rows if r.level == 4 and r.distributor == "a" and r.country is None] == [None]
+
+
+def test_last_upload_of_a_file_counts(spark, tmp_path):
+    from tallyroll.plans import queries
+    from tallyroll.sources.schemas import CSV_UPLOADS
+
+    header = "date,order id,isrc id,notes,amount\n"
+    uploads = [
+        (1, "master", "m1.csv", (header + "2020-01-01,1,I1,old,1.00\n").encode()),
+        (2, "master", "m1.csv", (header + '2020-01-02,2,I1,"two\nlines, quoted ""x""",2.00\n2020-01-02,2,,NA,2.00\npending,3,I1,,3.00\n,4,I1,,4.00\n').encode()),
+        (3, "quickbooks", "q.csv", b"amount,memo,date,order_id\n5.00,paid,2020-02-01,9\n"),
+        (4, "master", "m2.csv", (header + "2020-01-01,5,I1,gone,1.00\n").encode()),
+        (5, "master", "m2.csv", header.encode()),
+        (6, "bandcamp", "b.csv", "item type,date,net amount,item total,sub total,transaction fee,bandcamp transaction id,quantity\nalbum,1/1/20 4:49am,6.00,7.00,7.00,1.00,77,1\n".encode("utf-16")),
+        (7, "expense", "e.csv", b"net,artist_name\n8.00, Name \n"),
+    ]
+    spark.createDataFrame(uploads, CSV_UPLOADS).write.parquet(f"{tmp_path}/csv_uploads.parquet")
+    staged = queries.ingest_sales_csv(spark, str(tmp_path)).collect()
+    assert sorted((r.statement, r.order_id, r.notes, str(r.date), float(r.amount)) for r in staged if r.distributor == "master" and r.notes) == [
+        ("m1.csv", "2", "NA", "2020-01-02", 2.0), ("m1.csv", "2", 'two\nlines, quoted "x"', "2020-01-02", 2.0),
+    ]
+    assert sorted((r.distributor, r.type, str(r.date)) for r in staged if not r.notes) == [
+        ("bandcamp", "album", "2020-01-01"), ("master", "track", "None"), ("quickbooks", "album", "2020-02-01"),
+    ]
+    expense = queries.ingest_expense_csv(spark, str(tmp_path)).collect()
+    assert [(r.statement, r.artist_name, r.net, r.date) for r in expense] == [("e.csv", " Name ", D("8.00"), None)]
