@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.operators import allocation, corrections, documents, reports, review
-from tallyroll.operators.dimensions import append_new_artists, key_violations
+from tallyroll.operators.dimensions import MasterData, append_new_artists, key_violations
 from tallyroll.operators.fees import allocate_order_fees as _allocate_order_fees
 from tallyroll.operators.fees import fee_settings_known
 from tallyroll.operators.posting import distributor_list, pending_imports as _pending_imports
@@ -118,6 +118,21 @@ def catalog_documents(spark, feeds_dir):
     return documents.catalog_documents(_books(spark, feeds_dir).md)
 
 
+def load_master_csv(spark, feeds_dir):
+    """Load the uploaded catalog, version and track sheets as master data of their own, store it,
+    and return its releases with their editions and tracks."""
+    ws = Workspace.for_run(spark, feeds_dir)
+    sheets = ["catalog", "version", "track"]
+    files = latest_uploads(_books(spark, feeds_dir).feeds.csv_uploads.where(F.col("source").isin(sheets)))
+    ws.replace("uploaded_lines", uploaded_lines(files), ["source"])
+    lines = ws.read("uploaded_lines", UPLOADED_LINES)
+    for sheet in sheets:
+        ws.replace(f"{sheet}_feed", lines_of(lines, sheet, FEEDS[f"{sheet}_feed"]))
+    feeds = [ws.read(f"{sheet}_feed", FEEDS[f"{sheet}_feed"]) for sheet in sheets]
+    md = MasterData(*feeds, spark.createDataFrame([], FEEDS["bundle_feed"]))
+    return documents.catalog_documents(jobs.store_master_data(ws, md))
+
+
 def artist_documents(spark, feeds_dir):
     return documents.artist_documents(_books(spark, feeds_dir).md)
 
@@ -691,6 +706,25 @@ def retract_imports(spark, feeds_dir, imports: DataFrame) -> DataFrame:
     )
 
 
+def discard_pending_expenses(spark, feeds_dir, statements: list[str]) -> DataFrame:
+    """Stage every expense sheet, then drop the staged rows of the named files."""
+    ws = Workspace.for_run(spark, feeds_dir)
+    _checked(jobs.stage_expenses(ws, _books(spark, feeds_dir)), "staging expenses")
+    return jobs.rewrite_staged_expenses(ws, jobs.staged_expenses(ws).where(~F.col("statement").isin(statements)))
+
+
+def retract_expense_imports(spark, feeds_dir, statements: list[str]) -> DataFrame:
+    """Post every expense sheet, then delete the named ones from the ledger and the registry."""
+    b = _books(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
+    _checked(jobs.stage_expenses(ws, b), "staging expenses")
+    kept = jobs.post_staged_expenses(ws, b.md).where(~F.col("statement").isin(statements))
+    ws.replace("expense_ledger", kept.hint("rebalance", "statement"), ["statement"])
+    retracted = (F.col("kind") == "expense") & F.col("statement").isin(statements)
+    ws.replace("import_registry", jobs.import_registry(ws).where(~retracted))
+    return jobs.expense_ledger(ws)
+
+
 def fix_opening_balances(spark, feeds_dir, fixes: DataFrame) -> DataFrame:
     b = _books(spark, feeds_dir)
     ws = Workspace.for_run(spark, feeds_dir)

@@ -131,3 +131,34 @@ def test_last_upload_of_a_file_counts(spark, tmp_path):
     ]
     expense = queries.ingest_expense_csv(spark, str(tmp_path)).collect()
     assert [(r.statement, r.artist_name, r.net, r.date) for r in expense] == [("e.csv", " Name ", D("8.00"), None)]
+
+
+def test_uploaded_master_sheets(spark, tmp_path):
+    from tallyroll.plans import queries
+    from tallyroll.sources.schemas import CSV_UPLOADS
+
+    uploads = [
+        (1, "catalog", "c.csv", b"catalog_number,catalog_name,catalog_artist\nN1,Old,Lead\n"),
+        (2, "catalog", "c.csv", b"catalog_artist,catalog_number,catalog_name\nLead,N1,New\n,N2,Nobody\n"),
+        (3, "version", "v.csv", b"version_number,version_name,upc,format,catalog_number\nN1lp,LP,0123,lp,N1\nX1lp,LP,1,lp,X1\n"),
+        (4, "track", "t.csv", b"isrc,track_artist,track_name,track_number,catalog_number\nI1,lead,Song,1,N1\n"),
+    ]
+    spark.createDataFrame(uploads, CSV_UPLOADS).write.parquet(f"{tmp_path}/csv_uploads.parquet")
+    (release,) = queries.load_master_csv(spark, str(tmp_path)).collect()
+    assert (release.catalog_number, release.catalog_name, release.artist_name) == ("N1", "New", "Lead")
+    assert [(v.version_number, v.upc) for v in release.versions] == [("N1lp", "0123")]
+    assert [(t.isrc, t.track_name, t.track_number) for t in release.tracks] == [("I1", "Song", 1)]
+
+
+def test_expense_files_are_discarded_and_retracted(spark):
+    from tallyroll.plans import queries
+    from tests.conftest import data_dir
+
+    feeds = data_dir("sf0.001")
+    everything = queries.ingest_expenses(spark, feeds).groupBy("statement").count()
+    sizes = {r.statement: r["count"] for r in everything.collect()}
+    gone = sorted(sizes)[:2]
+    left = {name: n for name, n in sizes.items() if name not in gone}
+    for job in (queries.discard_pending_expenses, queries.retract_expense_imports):
+        rows = job(spark, feeds, [*gone, "unknown"]).groupBy("statement").count().collect()
+        assert {r.statement: r["count"] for r in rows} == left
