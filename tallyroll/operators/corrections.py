@@ -288,3 +288,70 @@ def merge_track_edits(md: MasterData, edits: DataFrame) -> DataFrame:
         *[F.when(edited, F.col(f"_edit.{n}")).otherwise(F.col(c)).alias(c) for c, n in new.items()],
         edited.alias("edited"), F.coalesce("catalogs", F.array().cast("array<string>")).alias("catalogs"),
     )
+
+
+def replace_versions(md: MasterData, edits: DataFrame, sold: DataFrame) -> DataFrame:
+    """Every edition after the releases named in ``edits`` got the lists of editions given there.
+
+    Edits of unknown releases, or of an edition of another release, count for nothing; of several
+    edits of one SKU the highest edit_no wins.  A release that would lose an edition which is in
+    a bundle or among the ``sold`` version numbers keeps its old editions, marked ``refused``.
+    """
+    owners = md.versions.select("version_number", F.col("catalog_number").alias("_owner"))
+    valid = (
+        edits.join(md.catalogs.select("catalog_number").distinct(), "catalog_number", "left_semi")
+        .join(owners, "version_number", "left")
+        .where(F.col("_owner").isNull() | (F.col("_owner") == F.col("catalog_number")))
+    )
+    values = ["version_name", "upc", "format", "catalog_number"]
+    listed = valid.groupBy("version_number").agg(F.max_by(F.struct(*values), "edit_no").alias("_e")).select("version_number", "_e.*")
+    named = listed.select("catalog_number").distinct()
+    leaving = md.versions.join(named, "catalog_number", "left_semi").join(listed, "version_number", "left_anti")
+    in_use = md.bundle_links.select("version_number").unionByName(sold.select("version_number")).distinct()
+    kept = leaving.join(in_use, "version_number", "left_semi").select("catalog_number").distinct()
+    releases = named.join(kept.withColumn("_kept", F.lit(True)), "catalog_number", "left").select(
+        "catalog_number", F.coalesce("_kept", F.lit(False)).alias("refused")
+    )
+    old = md.versions.join(releases, "catalog_number", "left").where(F.coalesce("refused", F.lit(True)))
+    new = listed.join(releases.where(~F.col("refused")), "catalog_number")
+    return old.unionByName(new).select("version_number", *values, F.coalesce("refused", F.lit(False)).alias("refused"))
+
+
+def deletable_products(
+    md: MasterData, releases: DataFrame, bundles: DataFrame, income: DataFrame, expenses: DataFrame
+) -> DataFrame:
+    """Which of the given releases (by catalog_number) and bundles (by bundle_number) can be
+    deleted: those that no row refers to.  One row per product given that exists.
+
+    A release is referred to by its editions, track links and posted expenses, a bundle by its
+    posted sales; a bundle's memberships go with it.
+    """
+    number = lambda df, column: df.select(F.col(column).alias("number"))
+    count = lambda df, name: df.groupBy("number").agg(F.count(F.lit(1)).alias(name))
+
+    def asked(kind: str, given: DataFrame, existing: DataFrame, column: str, users: DataFrame) -> DataFrame:
+        chosen = number(existing, column).join(number(given, column), "number", "left_semi").distinct()
+        return chosen.join(count(users, "refs"), "number", "left").select(
+            F.lit(kind).alias("kind"), "number", F.coalesce("refs", F.lit(0)).alias("refs")
+        )
+
+    release_users = number(md.versions, "catalog_number").unionByName(number(md.track_links, "catalog_number"))
+    release_users = release_users.unionByName(number(expenses, "catalog_number"))
+    status = asked("release", releases, md.catalogs, "catalog_number", release_users).unionByName(
+        asked("bundle", bundles, md.bundles, "bundle_number", number(income, "bundle_number"))
+    ).withColumn("deleted", F.col("refs") == 0)
+    members = count(number(md.bundle_links, "bundle_number"), "_members").withColumn("kind", F.lit("bundle"))
+    return status.join(members, ["kind", "number"], "left").select(
+        *status.columns, F.when(F.col("deleted"), F.coalesce("_members", F.lit(0))).otherwise(0).cast("bigint").alias("members_removed")
+    )
+
+
+def delete_products(md: MasterData, report: DataFrame) -> dict[str, DataFrame]:
+    """The release, bundle and member tables without the products that ``report`` marks as
+    deleted (see ``deletable_products``)."""
+    gone = lambda kind, column: report.where(F.col("deleted") & (F.col("kind") == kind)).select(F.col("number").alias(column))
+    return {
+        "catalogs": md.catalogs.join(gone("release", "catalog_number"), "catalog_number", "left_anti"),
+        "bundles": md.bundles.join(gone("bundle", "bundle_number"), "bundle_number", "left_anti"),
+        "bundle_links": md.bundle_links.join(gone("bundle", "bundle_number"), "bundle_number", "left_anti"),
+    }

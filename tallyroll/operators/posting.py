@@ -40,14 +40,21 @@ def resolve_income_keys(lines: DataFrame, md: MasterData) -> DataFrame:
 
 
 def post_income(
-    matched: DataFrame, md: MasterData, fee_settings: DataFrame, staged: DataFrame | None = None
+    matched: DataFrame, md: MasterData, fee_settings: DataFrame, staged: DataFrame | None = None,
+    marks: list[str] = (),
 ) -> DataFrame:
     """The income ledger rows of matched staged lines: keys resolved, fees applied.  When the
     staged lines are given, per-order fee sums are taken from them (see
-    ``allocate_order_fees``)."""
+    ``allocate_order_fees``).  ``marks`` are further columns of the lines to keep."""
     with_fees = allocate_order_fees(matched, fee_settings, staged)
     resolved = resolve_income_keys(with_fees, md)
-    return resolved.withColumn("transaction_type", F.lit("income")).select(*INCOME_LEDGER_COLUMNS)
+    return resolved.withColumn("transaction_type", F.lit("income")).select(*INCOME_LEDGER_COLUMNS, *marks)
+
+
+def charge_fees_again(ledger: DataFrame, fee_settings: DataFrame) -> DataFrame:
+    """Posted lines with the fees of other settings.  The ledger keeps all that fees depend on,
+    so the lines need no second matching."""
+    return allocate_order_fees(ledger.drop("label_fee", "label_net"), fee_settings).select(*INCOME_LEDGER_COLUMNS)
 
 
 def post_expenses(staged: DataFrame, md: MasterData) -> DataFrame:

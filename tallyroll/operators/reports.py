@@ -180,6 +180,26 @@ def import_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_income(posted: DataFrame, allocated: DataFrame) -> DataFrame:
+    """Per distributor and medium: posted income against what reaches artists.
+
+    ``allocated`` are the artists' shares of the ``posted`` lines.  ``unpaid`` may be negative,
+    as when a release is listed under two artists.
+    """
+    by = ["distributor", "medium"]
+    sides = posted.select(*by, F.lit(1).alias("_line"), F.col("label_net").alias("_posted"), F.lit(None).cast("decimal(30,18)").alias("_paid"))
+    shares = allocated.where(F.col("artist_name").isNotNull()).select(
+        *by, F.lit(0).alias("_line"), F.lit(None).cast("decimal(30,18)").alias("_posted"), F.col("artist_net").alias("_paid")
+    )
+    total = lambda c: as_cents(F.coalesce(F.sum(c), F.lit(0)))
+    return (
+        sides.unionByName(shares)
+        .groupBy(*by)
+        .agg(F.sum("_line").alias("lines"), total("_posted").alias("posted"), total("_paid").alias("allocated"))
+        .withColumn("unpaid", (F.col("posted") - F.col("allocated")).cast("decimal(18,2)"))
+    )
+
+
 def income_rollup(ledger: DataFrame) -> DataFrame:
     """Posted income by month, distributor, medium and country, with subtotals.
 

@@ -144,9 +144,21 @@ _PERIOD = StructType(
 )
 
 
-def carry_forward(summary: DataFrame) -> DataFrame:
-    """Chain consecutive periods per artist: period k opens with period k-1's rounded
-    balance; period 1 opens with ``previous_balance`` of its summary row.
+OPENING_BALANCES = 0  # the period number that stands for the opening balances
+
+
+def period_lookup(predecessors: dict[int, int | None], period_no: Column) -> Column:
+    """The predecessor of a period by a short list of them; NULL for none."""
+    pairs = [F.lit(v).cast("int") for pair in predecessors.items() for v in pair]
+    return F.try_element_at(F.create_map(*pairs).cast("map<int,int>"), period_no)
+
+
+def carry_forward(summary: DataFrame, predecessors: dict[int, int | None] | None = None) -> DataFrame:
+    """Chain periods per artist: each opens with its predecessor's rounded balance.
+
+    ``predecessors`` names an earlier period for each, ``OPENING_BALANCES``, or None to open
+    from nothing; without it, periods follow one another and the first opens from the opening
+    balances, which are the ``previous_balance`` of the summary's first period.
 
     Each artist's periods (a bounded list, one entry per period) are folded in order with
     the SQL ``aggregate`` function, so the whole chain runs in one JVM-side pass.
@@ -157,12 +169,16 @@ def carry_forward(summary: DataFrame) -> DataFrame:
         ).alias("periods")
     )
     init = F.struct(
-        F.lit(None).cast(CENTS).alias("balance"),
+        F.create_map(F.lit(OPENING_BALANCES), F.col("periods")[0]["previous_balance"].cast(CENTS)).alias("balances"),
         F.array().cast(ArrayType(_PERIOD)).alias("rows"),
     )
 
     def step(acc: Column, p: Column) -> Column:
-        opening = F.coalesce(acc["balance"], p["previous_balance"]).cast(CENTS)
+        if predecessors is None:
+            previous = F.array_max(F.map_keys(acc["balances"]))
+        else:
+            previous = period_lookup(predecessors, p["period_no"])
+        opening = F.coalesce(F.try_element_at(acc["balances"], previous), F.lit(0)).cast(CENTS)
         total = (p["sales"] - p["recoupables"]).cast(DecimalType(19, 2))
         balance = F.round(opening + total / F.lit(2) - p["advances"], 2).cast(CENTS)
         row = F.struct(
@@ -175,7 +191,8 @@ def carry_forward(summary: DataFrame) -> DataFrame:
             F.round(total / F.lit(2), 2).cast(CENTS).alias("split"),
             balance.alias("balance_forward"),
         )
-        return F.struct(balance.alias("balance"), F.concat(acc["rows"], F.array(row)).alias("rows"))
+        settled = F.map_concat(acc["balances"], F.create_map(p["period_no"], balance))
+        return F.struct(settled.alias("balances"), F.concat(acc["rows"], F.array(row)).alias("rows"))
 
     folded = per_artist.select("artist_name", F.aggregate("periods", init, step)["rows"].alias("rows"))
     return folded.select("artist_name", F.explode("rows").alias("p")).select(

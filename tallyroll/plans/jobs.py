@@ -12,17 +12,25 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.operators import review
+from tallyroll.operators import corrections, review
 from tallyroll.operators.allocation import tag_periods
 from tallyroll.operators.dimensions import MasterData
 from tallyroll.operators.matching import match_staged_sales
-from tallyroll.operators.posting import discard_imports, post_expenses, post_income, register_imports
+from tallyroll.operators.posting import (
+    charge_fees_again,
+    post_expenses,
+    post_income,
+    register_imports,
+    retract_imports,
+)
 from tallyroll.operators.statements import (
     DETAIL_COLUMNS,
+    OPENING_BALANCES,
     carry_forward,
+    exclude_versions,
     generate_statement,
+    period_lookup,
     previous_balances,
-    settle,
     statement_summary,
 )
 from tallyroll.plans.books import Books, union_all
@@ -36,8 +44,9 @@ from tallyroll.sources.schemas import (
     STAGED_EXPENSES,
     STAGED_SALES,
     STATEMENT_DETAIL,
+    STATEMENT_DETAIL_COLUMNS,
 )
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 IMPORT_KEY = ["distributor", "statement"]
 
@@ -54,7 +63,7 @@ QUARANTINE = StructType(
 DETAIL_SCHEMA = StructType(
     [StructField("period_no", IntegerType())]
     + list(STATEMENT_DETAIL.fields)
-    + [StructField("upc", STAGED_SALES["upc_id"].dataType)]
+    + [StructField("upc", STAGED_SALES["upc_id"].dataType), StructField("statement_id", STAGED_SALES["statement"].dataType)]
 )
 
 
@@ -187,6 +196,26 @@ def match_stored(ws: Workspace, md: MasterData) -> DataFrame:
     return rewrite_staged_sales(ws, match_staged_sales(staged_sales(ws), md))
 
 
+def report_marked(ws: Workspace, name: str, rows: DataFrame, mark: str) -> None:
+    """Store under ``name`` how many ``rows`` of each import carry the boolean ``mark``."""
+    ws.replace(name, rows.groupBy(*IMPORT_KEY).agg(F.count_if(mark).alias("rows")))
+
+
+def _with_marks(schema: StructType, marks: list[str]) -> StructType:
+    return StructType(list(schema.fields) + [StructField(m, BooleanType()) for m in marks])
+
+
+def correct_staged_sales(ws: Workspace, md: MasterData, upc_rules: list[dict], isrc_rules: list[dict]) -> None:
+    """Apply both rule lists to the unmatched lines of the (matched) staged sales, store the lines
+    with the mark ``corrected``, and report their number per import as ``corrected_lines``.  Album
+    and track lines are in different queues, so the lists never touch the same line."""
+    lines = corrections.fix_upc_by_rule(review.flag_sales(staged_sales(ws), md), upc_rules)
+    lines = corrections.fix_isrc_by_rule(lines.withColumnRenamed("updated", "_upc_fixed"), isrc_rules)
+    lines = lines.select(*STAGED_SALES.fieldNames(), (F.col("_upc_fixed") | F.col("updated")).alias("corrected"))
+    path = ws.replace("staged_sales", _balanced(lines, IMPORT_KEY), IMPORT_KEY)
+    report_marked(ws, "corrected_lines", ws.read_path(path, _with_marks(STAGED_SALES, ["corrected"])), "corrected")
+
+
 def review_summary(ws: Workspace, md: MasterData) -> DataFrame:
     """Store and return the review-queue sizes of every staged import."""
     summary = review.unmatched_sales_summary(review.flag_sales(staged_sales(ws), md))
@@ -204,16 +233,27 @@ def _register(ws: Workspace, fresh: DataFrame) -> DataFrame:
     return ws.read("import_registry", IMPORT_REGISTRY)
 
 
-def post_staged_income(ws: Workspace, md: MasterData, fee_settings: DataFrame) -> DataFrame:
+def post_staged_income(ws: Workspace, md: MasterData, fee_settings: DataFrame, marks: list[str] = ()) -> DataFrame:
     """Post every staged sales line (already matched): register the imports, replace their
-    ledger partitions, and empty the staged rows that were posted."""
-    staged = staged_sales(ws)
+    ledger partitions, and empty the staged rows that were posted.  ``marks`` are boolean columns
+    stored with the staged lines that the ledger shall keep."""
+    staged = ws.read("staged_sales", _with_marks(STAGED_SALES, marks))
     _register(ws, register_imports(staged, ws.spark.createDataFrame([], STAGED_EXPENSES)))
-    ledger = post_income(staged, md, fee_settings)
+    ledger = post_income(staged, md, fee_settings, marks=marks)
     ws.merge_partitions("income_ledger", _balanced(ledger, IMPORT_KEY), IMPORT_KEY)
     # Every staged line was posted: the staged table starts empty.
     ws.replace("staged_sales", ws.spark.createDataFrame([], STAGED_SALES), IMPORT_KEY)
-    return income_ledger(ws)
+    return ws.read("income_ledger", _with_marks(INCOME_LEDGER, marks)).select(*INCOME_LEDGER.fieldNames(), *marks)
+
+
+def retract_income(ws: Workspace, imports: DataFrame, fee_settings: DataFrame | None = None) -> None:
+    """Delete imports (distributor, statement) from the income ledger and the registry.  With
+    ``fee_settings``, the lines that stay are charged anew, over the orders as they now are."""
+    ledger, registry = retract_imports(income_ledger(ws), import_registry(ws), imports)
+    if fee_settings is not None:
+        ledger = charge_fees_again(ledger, fee_settings)
+    ws.replace("income_ledger", _balanced(ledger, IMPORT_KEY), IMPORT_KEY)
+    ws.replace("import_registry", registry)
 
 
 def post_staged_expenses(ws: Workspace, md: MasterData) -> DataFrame:
@@ -250,18 +290,21 @@ STATEMENT_REGISTRY = StructType(
 )
 
 
-def statement_id(start: date, end: date) -> str:
-    """A period is registered once per date range; its id names the range."""
-    return f"{start.isoformat()}_{end.isoformat()}"
+OPENING_ID = "opening_balance"
 
 
-def register_statements(ws: Workspace, periods: list[tuple[int, date, date]], opening_id: str = "opening_balance") -> DataFrame:
+def statement_id(start: date, end: date, edition: str = "") -> str:
+    """A period is registered once per date range and edition; its id names both."""
+    return f"{start.isoformat()}_{end.isoformat()}" + (edition and f"_{edition}")
+
+
+def register_statements(ws: Workspace, periods: list[tuple[int, date, date]], edition: str = "", opening_id: str = OPENING_ID) -> DataFrame:
     """Register periods (one per date range), each linked to its predecessor: the previous
     period of the list, the first one to ``opening_id``."""
     rows = []
     prev = opening_id
     for no, start, end in periods:
-        sid = statement_id(start, end)
+        sid = statement_id(start, end, edition)
         rows.append((sid, no, start, end, prev))
         prev = sid
     fresh = ws.spark.createDataFrame(rows, STATEMENT_REGISTRY)
@@ -280,26 +323,101 @@ def store_statements(
     md: MasterData,
     periods: list[tuple[int, date, date]],
     opening: DataFrame,
+    edition: str = "",
 ) -> DataFrame:
     """Generate, store and settle consecutive periods in one pass.
 
     The detail of every period is written once, partitioned by statement id (a snapshot:
     later ledger changes do not alter it).  Summaries and balances are chained period to
     period from the opening balances and stored per statement, replacing earlier ones.
-    Returns the settled rows with ``period_no``.
+    Returns the settled rows with ``period_no``.  An ``edition`` names a further statement of
+    the same periods, so that the earlier one stays.
     """
-    spark = ws.spark
-    register_statements(ws, periods)
-    pf = periods_frame(spark, periods)
-    ids = F.broadcast(spark.createDataFrame([(no, statement_id(s, e)) for no, s, e in periods], "period_no int, statement_id string"))
-    income = tag_periods(income_ledger(ws), pf)
-    expenses = tag_periods(expense_ledger(ws), pf)
-    detail = generate_statement(income, expenses, md).join(ids, "period_no")
+    register_statements(ws, periods, edition)
+    ids = {no: statement_id(start, end, edition) for no, start, end in periods}
+    pf = periods_frame(ws.spark, periods)
+    # The bounds of all periods reach the ledger scans, which the join by period does not.
+    within = F.col("date").between(F.lit(min(p[1] for p in periods)), F.lit(max(p[2] for p in periods)))
+    income = tag_periods(income_ledger(ws).where(within), pf)
+    expenses = tag_periods(expense_ledger(ws).where(within), pf)
+    detail = _with_ids(generate_statement(income, expenses, md), ids)
     ws.merge_partitions("statement_detail", _balanced(detail, ["statement_id"]), ["statement_id"])
-    stored_schema = StructType(list(DETAIL_SCHEMA.fields) + [StructField("statement_id", STAGED_SALES["statement"].dataType)])
-    stored = ws.read_path(ws.current("statement_detail"), stored_schema)
-    stored = stored.join(ids.select("statement_id"), "statement_id", "left_semi").select(*DETAIL_COLUMNS)
-    summary = statement_summary(stored, previous_balances(opening), md.artists, [p[0] for p in periods])
-    chained = carry_forward(summary).join(ids, "period_no")
-    ws.merge_partitions("statement_balances", chained.coalesce(1), ["statement_id"])
-    return ws.read_path(ws.current("statement_balances")).join(ids.select("statement_id"), "statement_id", "left_semi")
+    return settle_stored(ws, md.artists, ids, opening)
+
+
+def _with_ids(rows: DataFrame, ids: dict[int, str]) -> DataFrame:
+    """Add the statement id of each row's period; periods are a short parameter list."""
+    pairs = [F.lit(v) for pair in ids.items() for v in pair]
+    return rows.withColumn("statement_id", F.try_element_at(F.create_map(*pairs), F.col("period_no")))
+
+
+def settle_stored(ws: Workspace, artists: DataFrame, ids: dict[int, str], opening: DataFrame) -> DataFrame:
+    """Settle consecutive periods from their stored detail and store their balances."""
+    named = F.col("statement_id").isin(list(ids.values()))
+    stored = ws.read("statement_detail", DETAIL_SCHEMA).where(named).select(*DETAIL_COLUMNS)
+    summary = statement_summary(stored, previous_balances(opening), artists, list(ids))
+    ws.merge_partitions("statement_balances", _balanced(_with_ids(carry_forward(summary), ids), ["statement_id"]), ["statement_id"])
+    return ws.read_path(ws.current("statement_balances")).where(named)
+
+
+def read_statement(ws: Workspace, start: date, end: date) -> DataFrame:
+    """The detail of one period's statement as it was stored; no rows where none is."""
+    stored = ws.read("statement_detail", DETAIL_SCHEMA)
+    return stored.where(F.col("statement_id") == statement_id(start, end)).select(*STATEMENT_DETAIL_COLUMNS)
+
+
+def exclude_from_statement(
+    ws: Workspace, md: MasterData, period: tuple[int, date, date], skus: DataFrame, opening: DataFrame
+) -> DataFrame:
+    """Take the income of some editions out of a stored statement and settle it again; returns
+    the statement's remaining detail.  Other statements stay as they are."""
+    no, start, end = period
+    sid = statement_id(start, end)
+    detail = ws.read("statement_detail", DETAIL_SCHEMA)
+    left = exclude_versions(detail.where(F.col("statement_id") == sid), skus, md)
+    rows = detail.where(F.col("statement_id") != sid).unionByName(left)
+    ws.replace("statement_detail", _balanced(rows, ["statement_id"]), ["statement_id"])
+    settle_stored(ws, md.artists, {no: sid}, opening)
+    return read_statement(ws, start, end)
+
+
+def revise_statements(
+    ws: Workspace, opening: DataFrame, removed: list[int], predecessors: dict[int, int | None]
+) -> DataFrame:
+    """Remove stored statements, change which one a statement opens from, and settle those that
+    remain again from their stored sales, advances and recoupables.
+
+    Statements are named by period number.  A predecessor is an earlier statement, 0 for the
+    opening balances, or None.  A statement that would open from a removed one needs a new
+    predecessor.  Returns the new balances with ``predecessor_no``.
+    """
+    rows = ws.read("statement_registry", STATEMENT_REGISTRY).collect()
+    number = {r.statement_id: r.period_no for r in rows} | {OPENING_ID: OPENING_BALANCES}
+    kept = {r.period_no: r for r in rows if r.period_no not in removed}
+    opens_from = {no: number.get(r.previous_statement_id) for no, r in kept.items()}
+    opens_from |= {no: previous for no, previous in predecessors.items() if no in kept}
+    for no, previous in opens_from.items():
+        if previous not in (None, OPENING_BALANCES) and (previous not in kept or previous >= no):
+            raise ValueError(f"statement {no} cannot open from statement {previous}: name an earlier one that is kept")
+    names = {no: sid for sid, no in number.items()}
+    registry = [(r.statement_id, no, r.start_date, r.end_date, names.get(opens_from[no])) for no, r in kept.items()]
+    ws.replace("statement_registry", ws.spark.createDataFrame(registry, STATEMENT_REGISTRY))
+
+    remaining = F.col("period_no").isin(list(kept))
+    ws.replace("statement_detail", _balanced(ws.read("statement_detail", DETAIL_SCHEMA).where(remaining), ["statement_id"]), ["statement_id"])
+    stored = ws.read_path(ws.current("statement_balances"))
+    figures = stored.where(remaining).drop("previous_balance").join(previous_balances(opening), "artist_name", "left")
+    summary = figures.withColumn("previous_balance", F.coalesce("previous_balance", F.lit(0)))
+    chained = _with_ids(carry_forward(summary, opens_from), {no: r.statement_id for no, r in kept.items()})
+    path = ws.replace("statement_balances", _balanced(chained, ["statement_id"]), ["statement_id"])
+    return ws.read_path(path, chained.schema).withColumn("predecessor_no", period_lookup(opens_from, F.col("period_no")))
+
+
+def balance_history(ws: Workspace) -> DataFrame:
+    """Every artist's balance after each stored statement, as stored, in period order."""
+    registry = ws.read("statement_registry", STATEMENT_REGISTRY).select("statement_id", "start_date", "end_date")
+    return (
+        ws.read_path(ws.current("statement_balances")).join(registry, "statement_id")
+        .select("artist_name", "start_date", "end_date", "previous_balance", "balance_forward")
+        .orderBy("artist_name", "start_date")
+    )

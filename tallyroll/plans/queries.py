@@ -21,7 +21,7 @@ from tallyroll.operators.posting import distributor_list, pending_imports as _pe
 from tallyroll.operators.posting import register_imports as _register_imports
 from tallyroll.operators.statements import (
     advances_by_artist as _advances,
-    exclude_versions as _exclude_versions,
+    previous_balances as _previous,
     recoupables_by_artist as _recoupables,
     sales_by_artist as _sales,
     settle,
@@ -33,6 +33,7 @@ from tallyroll.plans.books import Books, union_all, load_opening_balances as _lo
 from tallyroll.plans.workspace import Workspace
 from tallyroll.session import session_setting
 from tallyroll.sources.csv import LAYOUTS
+from tallyroll.sources.schemas import FEE_SETTINGS as FEES
 from tallyroll.sources.schemas import FEEDS, SETTLED_COLUMNS, STATEMENT_DETAIL_COLUMNS
 from tallyroll.sources.schemas import STAGED_SALES_COLUMNS as SALES_COLUMNS
 from tallyroll.sources.uploads import UPLOADED_LINES, latest_uploads, lines_of, normalized_uploads, uploaded_lines
@@ -425,8 +426,10 @@ def generate_statement(spark, feeds_dir, start=None, end=None):
     return detail.where(F.col("statement_id") == jobs.statement_id(start, end)).select(*STATEMENT_DETAIL_COLUMNS)
 
 
-def previous_balances(spark, feeds_dir):
-    return _books(spark, feeds_dir).previous
+def previous_balances(spark, feeds_dir, predecessor: DataFrame | None = None):
+    """Balances brought forward from the settled rows of a predecessor, by default from the
+    opening balances."""
+    return _books(spark, feeds_dir).previous if predecessor is None else _previous(predecessor)
 
 
 def sales_by_artist(spark, feeds_dir, start=None, end=None):
@@ -441,8 +444,9 @@ def recoupables_by_artist(spark, feeds_dir, start=None, end=None):
     return _recoupables(_books(spark, feeds_dir, start, end).detail)
 
 
-def statement_summary(spark, feeds_dir, start=None, end=None):
-    return _books(spark, feeds_dir, start, end).summary.drop("period_no")
+def statement_summary(spark, feeds_dir, start=None, end=None, predecessor: DataFrame | None = None):
+    b = _books(spark, feeds_dir, start, end)
+    return _summary(b.detail, previous_balances(spark, feeds_dir, predecessor), b.md.artists).drop("period_no")
 
 
 def settle_statement(spark, feeds_dir, start=None, end=None):
@@ -595,18 +599,6 @@ def export_artist_lines(spark, feeds_dir, start=None, end=None):
     return lines
 
 
-def statement_with_exclusions(spark, feeds_dir, excluded: DataFrame, start=None, end=None) -> tuple[DataFrame, DataFrame]:
-    """The period's detail without the excluded editions, and its recomputed settlement."""
-    b = _books(spark, feeds_dir, start, end)
-    detail = _exclude_versions(b.detail, excluded, b.md)
-    settled = settle(_summary(detail, b.previous, b.md.artists))
-    return detail, settled
-
-
-def pending_rows_of(spark, feeds_dir) -> DataFrame:
-    return _books(spark, feeds_dir).staged_sales
-
-
 # Corrections and edits (parameters are DataFrames or short lists) ----------------------------
 
 def _stage_and_match(spark, feeds_dir) -> tuple[Books, Workspace, DataFrame]:
@@ -622,6 +614,7 @@ def _fix_by_rule(spark, feeds_dir, rules, apply, columns) -> DataFrame:
     fixed = apply(review.flag_sales(matched, b.md), rule_list)
     ws.replace("staged_sales_fixes", fixed.hint("rebalance", *jobs.IMPORT_KEY), jobs.IMPORT_KEY)
     stored = ws.read_path(ws.current("staged_sales_fixes"), fixed.schema)
+    jobs.report_marked(ws, "fixed_lines", stored, "updated")
     jobs.rewrite_staged_sales(ws, stored)
     return stored.select(*columns)
 
@@ -695,12 +688,8 @@ def discard_pending_imports(spark, feeds_dir, imports: DataFrame) -> DataFrame:
 
 def retract_imports(spark, feeds_dir, imports: DataFrame) -> DataFrame:
     """Post everything, then delete the given imports from the ledger and the registry."""
-    from tallyroll.operators.posting import retract_imports as _retract
-
     ws = post_all(spark, feeds_dir)
-    ledger, registry = _retract(jobs.income_ledger(ws), jobs.import_registry(ws), imports)
-    ws.replace("income_ledger", ledger.hint("rebalance", *jobs.IMPORT_KEY), jobs.IMPORT_KEY)
-    ws.replace("import_registry", registry.coalesce(1))
+    jobs.retract_income(ws, imports)
     return jobs.income_ledger(ws).select(
         "distributor", "statement", "date", "order_id", "version_number", "amount", "label_net"
     )
@@ -771,21 +760,122 @@ def replace_bundle_members(spark, feeds_dir, members: DataFrame) -> DataFrame:
 
 
 def exclude_versions(spark, feeds_dir, skus: DataFrame, start=None, end=None) -> DataFrame:
-    """Remove the listed editions' income from the stored statement detail and recompute its
-    summary and balances."""
-    b = _books(spark, feeds_dir, start, end)
-    ws = Workspace.for_run(spark, feeds_dir)
-    detail = _exclude_versions(b.detail, skus, b.md)
-    ws.replace("excluded_statement_detail", detail)
-    stored = ws.read_path(ws.current("excluded_statement_detail"))
-    settled = settle(_summary(stored, b.previous, b.md.artists))
-    ws.replace("excluded_statement_balances", settled.coalesce(1))
-    return stored.select(
+    """Store the period's statement, then remove the listed editions' income from it and settle
+    it again; returns the detail that is left."""
+    ws, b, period, opening = _closed(spark, feeds_dir, start, end)
+    return jobs.exclude_from_statement(ws, b.md, period, skus, opening).select(
         "transaction_type", "artist_name", "date", "distributor", "version_number", "isrc", "medium",
         "quantity", "artist_net",
     )
 
 
+def _closed(spark, feeds_dir, start=None, end=None) -> tuple[Workspace, Books, tuple[int, date, date], DataFrame]:
+    """Post everything and store one period's statement."""
+    ws = post_all(spark, feeds_dir)
+    b = _books(spark, feeds_dir)
+    if start is None or end is None:
+        first, last = _whole_span(ws)
+        start, end = start or first, end or last
+    opening = _load_opening(b.feeds.opening_feed, b.md).where("known")
+    jobs.store_statements(ws, b.md, [(1, start, end)], opening)
+    return ws, b, (1, start, end), opening
+
+
+def read_statement(spark, feeds_dir, start: date, end: date, retracted: DataFrame) -> DataFrame:
+    """Store a period's statement, delete imports from the ledger, and read the statement: it
+    still holds their lines."""
+    ws, *_ = _closed(spark, feeds_dir, start, end)
+    jobs.retract_income(ws, retracted)
+    return jobs.read_statement(ws, start, end)
+
+
+def restate_period(spark, feeds_dir, start: date, end: date, fee_changes: DataFrame, retracted: DataFrame) -> DataFrame:
+    """Close a period, then change fee settings and retract imports, settle it again as a second
+    statement, and compare every artist's sales and balance."""
+    ws, b, period, opening = _closed(spark, feeds_dir, start, end)
+    ws.replace("fee_settings", corrections.merge_fee_settings(b.feeds.fee_settings, fee_changes))
+    jobs.retract_income(ws, retracted, ws.read("fee_settings", FEES))
+    jobs.store_statements(ws, b.md, [period], opening, edition="restated")
+    balances = ws.read_path(ws.current("statement_balances"))
+
+    def figures(edition: str, prefix: str) -> DataFrame:
+        return balances.where(F.col("statement_id") == jobs.statement_id(start, end, edition)).select(
+            "artist_name", F.col("sales").alias(f"{prefix}_sales"), F.col("balance_forward").alias(f"{prefix}_balance")
+        )
+
+    return figures("", "stored").join(figures("restated", "new"), "artist_name").select(
+        "artist_name", "stored_sales", "new_sales", "stored_balance", "new_balance",
+        (F.col("new_balance") - F.col("stored_balance")).cast("decimal(18,2)").alias("difference"),
+    )
+
+
+def _closed_periods(spark, feeds_dir, periods) -> tuple[Workspace, DataFrame]:
+    """Post everything and store the statements of consecutive periods."""
+    ws = post_all(spark, feeds_dir)
+    b = _books(spark, feeds_dir)
+    opening = _load_opening(b.feeds.opening_feed, b.md).where("known")
+    jobs.store_statements(ws, b.md, periods, opening)
+    return ws, opening
+
+
+def revise_statements(spark, feeds_dir, periods, removed: list[int], predecessors: dict[int, int | None]) -> DataFrame:
+    """Close consecutive periods, then remove some of their statements, change what others open
+    from, and settle all that remain again."""
+    ws, opening = _closed_periods(spark, feeds_dir, periods)
+    return jobs.revise_statements(ws, opening, removed, predecessors).select(
+        "period_no", "predecessor_no", "artist_name", "previous_balance", "sales", "advances", "recoupables",
+        "split", "balance_forward",
+    )
+
+
+def artist_balance_history(spark, feeds_dir, periods) -> DataFrame:
+    """Close consecutive periods and list every artist's stored balances in order."""
+    ws, _ = _closed_periods(spark, feeds_dir, periods)
+    return jobs.balance_history(ws)
+
+
+def reconcile_statement_income(spark, feeds_dir, start: date, end: date) -> DataFrame:
+    """Compare a period's posted income with what reaches artists.  The period's lines are stored
+    first, as both sides read them."""
+    b = _books(spark, feeds_dir, start, end)
+    ws = Workspace.for_run(spark, feeds_dir)
+    posted = ws.read_path(ws.replace("period_income", b.period_income), b.period_income.schema)
+    return reports.reconcile_income(posted, allocation.allocate_income(posted, b.md))
+
+
+def post_corrected_income(spark, feeds_dir, upc_rules: list[dict], isrc_rules: list[dict]) -> DataFrame:
+    """Match the staged sales, correct unmatched lines by rules, and post all lines; ``corrected``
+    marks those that a rule changed."""
+    b, ws, _ = _stage_and_match(spark, feeds_dir)
+    jobs.correct_staged_sales(ws, b.md, upc_rules, isrc_rules)
+    return jobs.post_staged_income(ws, b.md, b.feeds.fee_settings, marks=["corrected"])
+
+
+def replace_versions(spark, feeds_dir) -> DataFrame:
+    """Give the releases named in the edition edits their new lists of editions."""
+    b = _books(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
+    sold = b.income_ledger.select("version_number").distinct()
+    edited = corrections.replace_versions(b.md, b.feeds.version_edits, sold)
+    return ws.read_path(ws.replace("md_versions", edited), edited.schema)
+
+
+def delete_products(spark, feeds_dir, releases: DataFrame | None = None, bundles: DataFrame | None = None) -> DataFrame:
+    """Delete the given releases and bundles (by default all) that nothing refers to; rewrite the
+    release, bundle and member tables; report per product."""
+    b = _books(spark, feeds_dir)
+    ws = Workspace.for_run(spark, feeds_dir)
+    md = jobs.store_master_data(ws, b.md)
+    releases = md.catalogs if releases is None else releases
+    bundles = md.bundles if bundles is None else bundles
+    sold = b.income_ledger.where(F.col("bundle_number").isNotNull())
+    report = corrections.deletable_products(md, releases, bundles, sold, b.expense_ledger)
+    stored = ws.read_path(ws.replace("product_deletions", report), report.schema)
+    for name, table in corrections.delete_products(md, stored).items():
+        ws.replace(f"md_{name}", table)
+    return stored
+
+
 def import_income_lines(spark, feeds_dir, distributor: str, statement: str) -> DataFrame:
     return reports.import_income_lines(_books(spark, feeds_dir).income_ledger, distributor, statement)
 

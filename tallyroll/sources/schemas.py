@@ -108,6 +108,11 @@ TRACK_EDITS = _schema(
     " new_track_number int, new_artist_name string"
 )
 
+VERSION_EDITS = _schema(
+    "edit_no bigint, catalog_number string, version_number string, version_name string, upc string,"
+    " format string"
+)
+
 CSV_UPLOADS = _schema("upload_id bigint, source string, file_name string, content binary")
 
 FEEDS = {
@@ -124,6 +129,7 @@ FEEDS = {
     "master_licences": MASTER_LICENCES,
     "expense_feed": EXPENSE_FEED,
     "track_edits": TRACK_EDITS,
+    "version_edits": VERSION_EDITS,
     "csv_uploads": CSV_UPLOADS,
 }
 
