@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 
 from tallyroll.llm.spans import gathered, grouped, span_hashes
 
@@ -118,9 +119,12 @@ class PieceEncoder:
         if not len(data):
             return self.ids[:0], np.zeros(len(texts), np.int64)
         data, starts, ends = self.cut(data, begins[:-1])
-        keys, where, at = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        pieces = pa.array(span_hashes(data, starts, ends)).dictionary_encode()
+        keys, at = pieces.dictionary, pieces.indices.to_numpy()
+        where = np.zeros(len(keys), np.int64)
+        where[at] = np.arange(len(at))
         piece_of = lambda i: data[starts[where[i]] : ends[where[i]]].tobytes().decode("latin-1")
-        at = self._places(keys.tolist(), piece_of)[at]
+        at = self._places(keys.to_pylist(), piece_of)[at]
         lengths = self.lengths[at]
         through = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(starts, begins)]
         return gathered(self.ids, self.starts[at], lengths), np.diff(through)

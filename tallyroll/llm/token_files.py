@@ -29,6 +29,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 CODE_BITS = 18
 ROW_IDS = 1 << 18
+_LINE_PIECES = 256
 
 _LOWER = np.array([ord(chr(c).lower()) if ord(chr(c).lower()) < 256 else c for c in range(256)], np.uint8)
 
@@ -56,9 +57,21 @@ def _loaded(tokenizer_file: str) -> PieceEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_file)
-    marks = tuple(t["content"] for t in json.loads(tokenizer_file)["added_tokens"])
+    known = json.loads(tokenizer_file)
+    marks = tuple(t["content"] for t in known["added_tokens"])
+    suffix = known["model"].get("end_of_word_suffix")
+    closing = np.array([i for token, i in known["model"]["vocab"].items() if suffix and token.endswith(suffix)], np.int64)
+    closes = np.zeros(max(known["model"]["vocab"].values()) + 1, bool)
+    closes[closing] = True
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Many pieces in one text are cheaper than many texts.  If each is one word, the ids that
+        # close a word tell them apart.
+        lines = [" ".join(pieces[i : i + _LINE_PIECES]) for i in range(0, len(pieces), _LINE_PIECES)]
+        ids = np.concatenate([np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+        ends = np.flatnonzero(closes[ids])
+        if len(ends) == len(pieces) and ends[-1] == len(ids) - 1:
+            return ids, np.diff(ends, prepend=-1)
         coded = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         counts = np.array([len(ids) for ids in coded], np.int64)
         return np.fromiter((i for ids in coded for i in ids), np.int32, counts.sum()), counts
