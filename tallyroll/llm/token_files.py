@@ -59,22 +59,18 @@ def _loaded(tokenizer_file: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_str(tokenizer_file)
     known = json.loads(tokenizer_file)
     marks = tuple(t["content"] for t in known["added_tokens"])
-    suffix = known["model"].get("end_of_word_suffix")
-    closing = np.array([i for token, i in known["model"]["vocab"].items() if suffix and token.endswith(suffix)], np.int64)
-    closes = np.zeros(max(known["model"]["vocab"].values()) + 1, bool)
-    closes[closing] = True
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # Many pieces in one text are cheaper than many texts.  If each is one word, the ids that
-        # close a word tell them apart.
-        lines = [" ".join(pieces[i : i + _LINE_PIECES]) for i in range(0, len(pieces), _LINE_PIECES)]
-        ids = np.concatenate([np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
-        ends = np.flatnonzero(closes[ids])
-        if len(ends) == len(pieces) and ends[-1] == len(ids) - 1:
-            return ids, np.diff(ends, prepend=-1)
-        coded = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        counts = np.array([len(ids) for ids in coded], np.int64)
-        return np.fromiter((i for ids in coded for i in ids), np.int32, counts.sum()), counts
+        # Many pieces in one text are cheaper than many texts.  Where an id's characters lie in
+        # the text tells its piece; a piece of white space has no ids.
+        groups = [pieces[i : i + _LINE_PIECES] for i in range(0, len(pieces), _LINE_PIECES)]
+        coded = tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False)
+        counts = []
+        for group, line in zip(groups, coded):
+            ends = np.cumsum([len(piece) + 1 for piece in group])
+            places = np.fromiter((start for start, _ in line.offsets), np.int64, len(line.ids))
+            counts.append(np.bincount(np.searchsorted(ends, places, side="right"), minlength=len(group)))
+        return np.concatenate([np.array(line.ids, np.int32) for line in coded]), np.concatenate(counts)
 
     return PieceEncoder(cut_words, lambda text: [p for p in re.split("[ \n]+", text) if p], encode, marks)
 

@@ -126,6 +126,23 @@ def test_token_files_hold_the_library_s_ids(spark, docs, texts):
         start += len(ids)
 
 
+def test_new_pieces_keep_their_own_ids():
+    from tokenizers import Tokenizer
+
+    with open(tokenizer_file(token_files.TOKENIZER_FILE), encoding="utf-8") as f:
+        tokenizer = f.read()
+    known = Tokenizer.from_str(tokenizer)
+    # Made-up texts: a lone no-break space has no ids, "hello," has two words.
+    made = ["\u201c \xa0 hello,", "\u201c hello, you", "a \xa0 b \u201c", "hello,"]
+    rng = random.Random(3)
+    made += ["".join(rng.choice("ab,'s1 \n\t\r\xa0\u3000\u201cİé\u0301日🎉") for _ in range(rng.randint(1, 40))) for _ in range(3000)]
+    token_files._loaded.cache_clear()
+    ids, counts = token_files._loaded(tokenizer).encode(made)
+    ends = np.cumsum(counts)
+    for text, n, end in zip(made, counts, ends):
+        assert ids[end - n : end].tolist() == known.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("n, kinds", [(0, 3), (1, 1), (10, 3), (5000, 700)])
 def test_huffman_round_trip(n, kinds):
     symbols = np.minimum(np.random.default_rng(n).zipf(1.3, n), kinds)
