@@ -1,8 +1,9 @@
 """Dropping boilerplate lines of websites.
 
 A line is judged within its own site: the pages of a host that contain it, divided by all pages
-of the host.  Navigation, notices and banners stand on a large part of a site's pages; text of
-an article does not, even if other sites quote it.
+of the host.  Sites rotate their menus, notices and ads among up to a few dozen variants, so each
+stands on a few percent of the pages.  A line of an article stands on its own page and perhaps on
+one that quotes it, however often other sites do.
 """
 
 from __future__ import annotations
@@ -13,10 +14,14 @@ from pyspark.sql import functions as F
 from tallyroll.llm.tables import read_table
 
 #: Share of a host's pages above which a line is boilerplate, and the pages it must stand on.
-MAX_SHARE = 0.2
+#: A fiftieth allows for some fifty variants in turn; on small sites the number of pages decides.
+MAX_SHARE = 0.02
 LEAST_PAGES = 3
-#: Tasks that the pages of one host are spread over.
+#: Tasks that the pages of one host are spread over, at most, and the pages that each gets at least.
 SPREAD = 64
+SPREAD_PAGES = 64
+#: Hosts that are spread: any other has less than one in so many of all pages.
+LARGE_HOSTS = 1024
 
 _BREAKS = (
     r"(?is)(?:\s*(?:<(script|style)\b.*?</\1\s*>|<!.*?>|\n"
@@ -53,9 +58,15 @@ def drop_site_lines(pages: DataFrame, max_share: float = MAX_SHARE, least_pages:
     )
     # At most (lines of an average page / max_share) for each host.
     boilerplate = frequent.groupBy("host").agg(F.collect_list("line").alias("boilerplate"))
-    spread = boilerplate.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    # Each share of a host's pages meets a copy of its boilerplate, so small hosts stay whole.
+    large = F.broadcast(
+        totals.filter(F.col("pages") >= 2 * SPREAD_PAGES).orderBy(F.desc("pages"), "host").limit(LARGE_HOSTS)
+        .select("host", F.least(F.lit(SPREAD), F.floor(F.col("pages") / SPREAD_PAGES)).cast("int").alias("shares"))
+    )
+    shares = F.coalesce("shares", F.lit(1))
+    spread = boilerplate.join(large, "host", "left").select("host", "boilerplate", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
     kept = F.when(F.col("boilerplate").isNull(), F.col("lines")).otherwise(F.filter("lines", lambda line: ~F.array_contains("boilerplate", line)))
-    dealt = own.withColumn("share", F.pmod(F.xxhash64("page_id", "lines"), F.lit(SPREAD)).cast("int"))
+    dealt = own.join(large, "host", "left").withColumn("share", F.pmod(F.xxhash64("page_id", "lines"), shares).cast("int"))
     return dealt.join(spread, ["host", "share"], "left").withColumn("kept", kept).select(
         "page_id", "host", F.array_join("kept", "\n").alias("text"),
         F.size("lines").alias("n_lines"), (F.size("lines") - F.size("kept")).alias("n_dropped"),

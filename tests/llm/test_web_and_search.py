@@ -41,6 +41,15 @@ def test_lines_are_judged_within_their_site(spark):
     assert html.first().lines == ["T", "one <b>two</b>", "three"]
 
 
+def test_rotating_menus_and_notices_are_dropped(spark):
+    # A made-up site: 20 menus and 30 notices in turn, and a story that a second page quotes.
+    rows = [(i, "a.org", [f"menu {i % 20}", f"story {i}", f"notice {i % 30}"]) for i in range(300)]
+    rows += [(300, "a.org", ["menu 1", "story 7"]), (301, "b.org", ["menu 1", "own"])]
+    found = {r.page_id: r for r in site_lines.drop_site_lines(spark.createDataFrame(rows, "page_id long, host string, lines array<string>")).collect()}
+    assert len(found) == 302 and all(found[i].text == f"story {i}" and found[i].n_dropped == 2 for i in range(300))
+    assert found[300].text == "story 7" and found[301].text == "menu 1\nown"
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD_ROWS", 60)
     rng = np.random.default_rng(1)
