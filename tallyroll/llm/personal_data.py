@@ -2,7 +2,7 @@
 
 Fixed rules find the plain forms.  A semi-Markov conditional random field adds what they miss:
 it scores whole candidate segments (their shape, digits, checksum) instead of single tokens, and
-dynamic programming over segments of bounded length chooses boundaries and kinds together.  It
+dynamic programming over all segments that can be one entity chooses boundaries and kinds together.  It
 is trained on what the rules find in a bounded sample, written in other styles as well.
 """
 
@@ -20,8 +20,9 @@ from tallyroll.llm.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 #: Passages that the model learns from, at most.
 SAMPLE_PASSAGES = 600
-#: Tokens in a segment, at most.
-LONGEST = 16
+#: Digits in a number, at most.  Only an IP address, of seven tokens, can have more: leading zeros.
+MOST_DIGITS = 19
+_IP_TOKENS = 7
 #: How much likelier than no entity a segment must be (natural logarithm of the odds).
 MARGIN = 3.0
 
@@ -40,6 +41,8 @@ PASSAGE = (
 )
 _PASSAGE = re.compile(PASSAGE)
 _TOKEN = re.compile(r"[0-9]+|[A-Za-z]+|.", re.DOTALL)
+_AT = re.compile(r"@|[(\[]at[)\]]")
+_NEXT_LABEL = re.compile(r"(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z0-9-]")
 
 
 def _digits(text: str) -> list[int]:
@@ -89,8 +92,9 @@ def _features(passage: str, start: int, end: int) -> list[str]:
     features = [f"runs={'-'.join(str(len(r)) for r in runs)}" if not named else "named", f"first={shape[0]}", f"last={shape[-1]}"]
     features += [f"before={_kind_of(passage[max(start - 1, 0):start])}", f"after={_kind_of(passage[end:end + 1])}"]
     if named:
-        at = re.search(r"@|[(\[]at[)\]]", segment)
+        at = _AT.search(segment)
         features.append("at and dot" if at and re.search(r"\.|[(\[]dot[)\]]", segment[at.end():]) else "no address")
+        features.append("goes on" if _NEXT_LABEL.match(passage, end) else "ends")
         return features
     features += [f"digits={len(digits)}", f"signs={''.join(sorted(set(shape) - {'9'}))}"]
     if 14 <= len(digits) <= 19:
@@ -101,16 +105,29 @@ def _features(passage: str, start: int, end: int) -> list[str]:
 
 
 def _candidates(passage: str) -> tuple[int, list[tuple[int, int, int, int]]]:
-    """The number of tokens, and (first, last + 1, start, end) of every segment that begins and
-    ends like an entity."""
+    """The number of tokens, and (first, last + 1, start, end) of every segment that can be an
+    entity: from before the at sign of an address to behind it, or a number."""
     tokens = [m.span() for m in _TOKEN.finditer(passage)]
-    opens = [passage[a].isalnum() or passage[a] in "+(" for a, _ in tokens]
-    closes = [passage[b - 1].isalnum() for _, b in tokens]
-    return len(tokens), [
-        (i, j + 1, tokens[i][0], tokens[j][1])
-        for i in range(len(tokens)) if opens[i]
-        for j in range(i, min(i + LONGEST, len(tokens))) if closes[j] and tokens[j][1] - tokens[i][0] >= 7
-    ]
+    sign = _AT.search(passage)
+    at, behind = sign.span() if sign else (0, len(passage))
+    digits = [b - a if passage[a].isdigit() else 0 for a, b in tokens]
+    found = []
+    for i, (start, _) in enumerate(tokens):
+        if not (passage[start].isalnum() or passage[start] in "+(" or (start < at and passage[start] in _ADDRESS_SIGNS)):
+            continue
+        held, number = 0, True
+        for j in range(i, len(tokens)):
+            first, end = tokens[j]
+            held += digits[j]
+            number = number and not passage[first].isalpha() and (held <= MOST_DIGITS or j - i < _IP_TOKENS)
+            if not number and start >= at:
+                break
+            if start < at and end > behind:
+                if passage[first].isalnum() or passage[first] == "-":
+                    found.append((i, j + 1, start, end))
+            elif number and digits[j] and end - start >= 7:
+                found.append((i, j + 1, start, end))
+    return len(tokens), found
 
 
 class SegmentModel:
@@ -131,6 +148,8 @@ class SegmentModel:
             n, spans = _candidates(passage)
             rows = [[self.place.setdefault(f, len(self.place) + 1) for f in _features(passage, a, b)] for _, _, a, b in spans]
             right = {(a, b): KINDS.index(kind) for kind, a, b in truth}
+            if missed := right.keys() - {span[2:] for span in spans}:
+                raise ValueError(f"no candidate segments for the entities at {sorted(missed)} of a passage of {len(passage)} characters")
             ready.append((n, spans, rows, right))
         self.weights = np.zeros((len(self.place) + 1, len(KINDS)))
         self.weights[1:] = -0.2

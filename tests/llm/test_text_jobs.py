@@ -187,6 +187,18 @@ def test_segment_model_finds_other_styles(spark):
     assert "<EMAIL>" in masked[0] and "<PHONE>" in masked[0]
 
 
+def test_written_out_addresses_are_found_whole(spark):
+    # Invented addresses, made up for this test.
+    rng = random.Random(6)
+    made = [f"write to und.{rng.randint(10, 99)}@mail{i % 10}.example.com now" for i in range(60)] + ["x a@b.c, _a@b-.c- y", "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1"]
+    written = ["jane [at] mail [dot] example [dot] org", "und.34 [at] mail7 [dot] example [dot] com", "a.b-c.d_e [at] m-1 [dot] dept [dot] site [dot] example [dot] org"]
+    docs = spark.createDataFrame(list(enumerate(made + [f"ask {w} today" for w in written])), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+    assert [found[len(made) + i] for i in range(len(written))] == [[("email", 4, 4 + len(w))] for w in written]
+    with pytest.raises(ValueError):
+        personal_data.SegmentModel().train([("call 5550100", [("phone", 0, 12)])])
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     guessed = language_id.identify_documents(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
