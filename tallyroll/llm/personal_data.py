@@ -9,6 +9,8 @@ is trained on what the rules find in a bounded sample, written in other styles a
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,10 @@ from tallyroll.llm.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 #: Passages that the model learns from, at most.
 SAMPLE_PASSAGES = 600
+#: Characters of a passage that the model learns from, at most.
+SAMPLE_CHARS = 640
+#: Segments that are scored at once.
+_BATCH = 4096
 #: Digits in a number, at most.  Only an IP address, of seven tokens, can have more: leading zeros.
 MOST_DIGITS = 19
 _IP_TOKENS = 7
@@ -34,9 +40,10 @@ _CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _ANY = re.compile("[0-9@]")
 
-#: Where entities in any style may stand: numbers of seven digits or more, and addresses.
+#: Where entities in any style may stand: numbers of seven digits or more, to the last of a row of
+#: them (possessive, so that no length exhausts the stack), and addresses.
 PASSAGE = (
-    r"[+(]?[0-9](?:[ ().+-]{0,3}[0-9]){6,60}"
+    r"[+(]?[0-9](?:[ ().+-]{0,3}[0-9]){6,}+"
     r"|[A-Za-z0-9_%+-][A-Za-z0-9._%+-]{0,63}(?:@| ?[(\[]at[)\]] ?)[A-Za-z0-9-]{1,63}(?:(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z0-9-]{1,63}){1,8}"
 )
 _PASSAGE = re.compile(PASSAGE)
@@ -104,14 +111,12 @@ def _features(passage: str, start: int, end: int) -> list[str]:
     return features
 
 
-def _candidates(passage: str) -> tuple[int, list[tuple[int, int, int, int]]]:
-    """The number of tokens, and (first, last + 1, start, end) of every segment that can be an
-    entity: from before the at sign of an address to behind it, or a number."""
-    tokens = [m.span() for m in _TOKEN.finditer(passage)]
+def _candidates(passage: str, tokens: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int]]:
+    """(first, last + 1, start, end) of every segment that can be an entity, in order of first:
+    from before the at sign of an address to behind it, or a number."""
     sign = _AT.search(passage)
     at, behind = sign.span() if sign else (0, len(passage))
     digits = [b - a if passage[a].isdigit() else 0 for a, b in tokens]
-    found = []
     for i, (start, _) in enumerate(tokens):
         if not (passage[start].isalnum() or passage[start] in "+(" or (start < at and passage[start] in _ADDRESS_SIGNS)):
             continue
@@ -124,10 +129,13 @@ def _candidates(passage: str) -> tuple[int, list[tuple[int, int, int, int]]]:
                 break
             if start < at and end > behind:
                 if passage[first].isalnum() or passage[first] == "-":
-                    found.append((i, j + 1, start, end))
+                    yield i, j + 1, start, end
             elif number and digits[j] and end - start >= 7:
-                found.append((i, j + 1, start, end))
-    return len(tokens), found
+                yield i, j + 1, start, end
+
+
+def _tokens(passage: str) -> list[tuple[int, int]]:
+    return [m.span() for m in _TOKEN.finditer(passage)]
 
 
 class SegmentModel:
@@ -145,7 +153,8 @@ class SegmentModel:
         """Raise the probability of the right segmentation of each passage, in turn."""
         ready = []
         for passage, truth in examples:
-            n, spans = _candidates(passage)
+            tokens = _tokens(passage)
+            n, spans = len(tokens), list(_candidates(passage, tokens))
             rows = [[self.place.setdefault(f, len(self.place) + 1) for f in _features(passage, a, b)] for _, _, a, b in spans]
             right = {(a, b): KINDS.index(kind) for kind, a, b in truth}
             if missed := right.keys() - {span[2:] for span in spans}:
@@ -168,29 +177,34 @@ class SegmentModel:
 
     def find(self, passage: str) -> list[tuple[str, int, int]]:
         """The best segmentation's entities."""
-        n, spans = _candidates(passage)
-        if not spans or not self.place:
+        if not self.place:
             return []
-        scores = self._scores(passage, spans) - MARGIN
-        best, back = [0.0] * (n + 1), [None] * (n + 1)
-        by_end: dict[int, list[int]] = {}
-        for i, span in enumerate(spans):
-            by_end.setdefault(span[1], []).append(i)
-        kinds = scores.argmax(axis=1)
-        for end in range(1, n + 1):
-            best[end] = best[end - 1]
-            for i in by_end.get(end, ()):
-                total = best[spans[i][0]] + scores[i, kinds[i]]
-                if total > best[end]:
-                    best[end], back[end] = total, i
+        tokens = _tokens(passage)
+        n = len(tokens)
+        # The best total up to each token, and the segment that ends there in it.
+        best, back, done = [0.0] + [-np.inf] * n, [None] * (n + 1), 0
+        for spans in batched(_candidates(passage, tokens), _BATCH):
+            scores = self._scores(passage, spans) - MARGIN
+            for span, kind, score in zip(spans, scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()):
+                first, end = span[:2]
+                while done < first:
+                    done += 1
+                    if best[done - 1] >= best[done]:
+                        best[done], back[done] = best[done - 1], None
+                if best[first] + score > best[end]:
+                    best[end], back[end] = best[first] + score, (KINDS[kind], *span)
+        while done < n:
+            done += 1
+            if best[done - 1] >= best[done]:
+                best[done], back[done] = best[done - 1], None
         found, end = [], n
         while end:
-            i = back[end]
-            if i is None:
+            if back[end] is None:
                 end -= 1
             else:
-                found.append((KINDS[kinds[i]], *spans[i][2:]))
-                end = spans[i][0]
+                kind, first, _, start, stop = back[end]
+                found.append((kind, start, stop))
+                end = first
         return found[::-1]
 
 
@@ -233,7 +247,7 @@ def learn_segments(docs: DataFrame, text_column: str = "text", passages: int = S
     text = F.col(text_column)
     rows = (
         docs.filter(text.rlike("[0-9@]")).select(F.explode(F.regexp_extract_all(text, F.lit(PASSAGE), F.lit(0))).alias("passage"))
-        .distinct().orderBy(F.xxhash64("passage"), "passage").limit(passages).collect()
+        .filter(F.length("passage") <= SAMPLE_CHARS).distinct().orderBy(F.xxhash64("passage"), "passage").limit(passages).collect()
     )
     examples = []
     for (passage,) in rows:

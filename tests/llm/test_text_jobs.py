@@ -199,6 +199,17 @@ def test_written_out_addresses_are_found_whole(spark):
         personal_data.SegmentModel().train([("call 5550100", [("phone", 0, 12)])])
 
 
+def test_rows_of_numbers_are_found_to_the_last(spark):
+    # Invented numbers, made up for this test.
+    rng = random.Random(8)
+    made = [f"call +1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}, order {rng.randint(10**8, 10**9)}" for _ in range(60)]
+    numbers = [f"({212 + i % 700}) 555-{1000 + i % 9000}" for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate([*made, " ".join(numbers)])), "doc_id long, text string")
+    text = " ".join(numbers)
+    (row,) = personal_data.find_personal_data(docs).filter("doc_id = 60").collect()
+    assert [(s.kind, text[s.start : s.end]) for s in row.spans] == [("phone", n) for n in numbers]
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     guessed = language_id.identify_documents(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
