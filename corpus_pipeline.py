@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyroll.llm.exact_dedup import drop_copies
 from tallyroll.llm.language_id import keep_identified
-from tallyroll.llm.packing import pack, word_tokens
+from tallyroll.llm.packing import pack
 from tallyroll.llm.personal_data import mask_personal_data
 from tallyroll.llm.similarity_join import keep_one_of_each
 from tallyroll.llm.tables import read_table, stored
+from tallyroll.llm.token_files import read_tokenizer, token_counter
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +40,8 @@ def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in batches of similar length."""
-    return pack(docs, word_tokens(F.col("text")))
+    """Lay the documents out in batches of similar length in token ids."""
+    return pack(docs, token_counter(read_tokenizer())(F.col("text")))
 
 
 STAGES = [

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tallyroll.llm.tables import read_table, stored
+from tallyroll.llm.token_files import read_tokenizer, token_counter
 
 BUCKETS = 16
 BATCH_TOKENS = 65536
@@ -97,6 +98,6 @@ def word_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"))
 
 
-def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents by their number of words and punctuation marks."""
-    return pack(read_table(spark, folder, "documents"), word_tokens(F.col("text")))
+def pack_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents by their number of token ids."""
+    return pack(read_table(spark, folder, "documents"), token_counter(read_tokenizer(tokenizer_dir))(F.col("text")))

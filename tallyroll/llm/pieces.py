@@ -52,11 +52,11 @@ class PieceEncoder:
     ``cut`` gives the starts and ends of the pieces in Latin-1 bytes that hold several texts
     (with the start of each), ``cut_any`` the pieces of any one text as strings, and
     ``encode`` the ids of new pieces: all in a row, and how many each has.  Texts that hold one
-    of ``marks`` also go to ``cut_any``.  The pieces seen are remembered, up to a bound.
+    of ``marks`` also go to ``cut_any``.  The pieces seen are remembered, up to about ``most_pieces``.
     """
 
-    def __init__(self, cut: Callable, cut_any: Callable, encode: Callable, marks: tuple[str, ...] = ()):
-        self.cut, self.cut_any, self.encode_pieces, self.marks = cut, cut_any, encode, marks
+    def __init__(self, cut: Callable, cut_any: Callable, encode: Callable, marks: tuple[str, ...] = (), most_pieces: int = MAX_PIECES):
+        self.cut, self.cut_any, self.encode_pieces, self.marks, self.most_pieces = cut, cut_any, encode, marks, most_pieces
         self._forget()
 
     def _forget(self) -> None:
@@ -90,7 +90,7 @@ class PieceEncoder:
         """All ids in a row, and the number of each text's ids."""
         flat, counts = [], np.zeros(len(texts), np.int64)
         for first, last in grouped([len(t) for t in texts], GROUP_CHARS):
-            if len(self.known) > MAX_PIECES:
+            if len(self.known) > self.most_pieces:
                 self._forget()
             part = texts[first:last]
             plain = [self._is_plain(text) for text in part]

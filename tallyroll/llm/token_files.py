@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.llm.huffman import Codebook, code_lengths
-from tallyroll.llm.pieces import CLASS_OF, LETTER, OTHER, SPACE, PieceEncoder, endings
+from tallyroll.llm.pieces import CLASS_OF, LETTER, MAX_PIECES, OTHER, SPACE, PieceEncoder, endings
 from tallyroll.llm.tables import read_table, scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -30,6 +30,8 @@ END_ID = 2
 CODE_BITS = 18
 ROW_IDS = 1 << 18
 _LINE_PIECES = 256
+#: Pieces remembered where ids are only counted, beside other work in the same process.
+_COUNTED_PIECES = 150_000
 
 _LOWER = np.array([ord(chr(c).lower()) if ord(chr(c).lower()) < 256 else c for c in range(256)], np.uint8)
 
@@ -52,7 +54,7 @@ def cut_words(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 @lru_cache(maxsize=2)
-def _loaded(tokenizer_file: str) -> PieceEncoder:
+def _loaded(tokenizer_file: str, most_pieces: int = MAX_PIECES) -> PieceEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core already
     from tokenizers import Tokenizer
 
@@ -63,16 +65,17 @@ def _loaded(tokenizer_file: str) -> PieceEncoder:
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # Many pieces in one text are cheaper than many texts.  Where an id's characters lie in
         # the text tells its piece; a piece of white space has no ids.
-        groups = [pieces[i : i + _LINE_PIECES] for i in range(0, len(pieces), _LINE_PIECES)]
-        coded = tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False)
-        counts = []
-        for group, line in zip(groups, coded):
+        ids, counts = [], []
+        for i in range(0, len(pieces), _LINE_PIECES):
+            group = pieces[i : i + _LINE_PIECES]
+            line = tokenizer.encode(" ".join(group), add_special_tokens=False)
+            ids.append(np.array(line.ids, np.int32))
             ends = np.cumsum([len(piece) + 1 for piece in group])
-            places = np.fromiter((start for start, _ in line.offsets), np.int64, len(line.ids))
+            places = np.fromiter((start for start, _ in line.offsets), np.int64, len(ids[-1]))
             counts.append(np.bincount(np.searchsorted(ends, places, side="right"), minlength=len(group)))
-        return np.concatenate([np.array(line.ids, np.int32) for line in coded]), np.concatenate(counts)
+        return np.concatenate(ids), np.concatenate(counts)
 
-    return PieceEncoder(cut_words, lambda text: [p for p in re.split("[ \n]+", text) if p], encode, marks)
+    return PieceEncoder(cut_words, lambda text: [p for p in re.split("[ \n]+", text) if p], encode, marks, most_pieces)
 
 
 def id_type(tokenizer_file: str) -> str:
@@ -97,6 +100,23 @@ def token_ids(docs: DataFrame, tokenizer_file: str, id_column: str, text_column:
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), encode(F.col(text_column)).alias("ids"))
 
 
+def token_counter(tokenizer_file: str):
+    """A column function from text to the number of its token ids, without the end id; null
+    counts as empty text."""
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(_loaded(tokenizer_file, _COUNTED_PIECES).encode([t or "" for t in texts.to_pylist()])[1], pa.int64())
+
+    return count
+
+
+def read_tokenizer(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer file in the folder given, or in TOKENIZER_DIR."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
+        return f.read()
+
+
 def _count_ids(kind: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
@@ -199,7 +219,5 @@ def store_tokens(docs: DataFrame, tokenizer_file: str, path: str, id_column: str
 def store_document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each document's ids lie in the token files, how many they are, and their checksum,
     taken from the files."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
-        tokenizer_file = f.read()
-    read = store_tokens(read_table(spark, folder, "documents"), tokenizer_file, scratch_path(spark, "token-files"))
+    read = store_tokens(read_table(spark, folder, "documents"), read_tokenizer(tokenizer_dir), scratch_path(spark, "token-files"))
     return read.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

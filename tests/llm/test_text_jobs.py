@@ -236,6 +236,15 @@ def test_packing_keeps_to_the_budget(docs):
         assert len(places) == 1 or len(places) * padded <= 500
 
 
+def test_documents_are_packed_by_token_ids(spark, docs, texts, tmp_path):
+    from tokenizers import Tokenizer
+
+    known = Tokenizer.from_file(tokenizer_file(token_files.TOKENIZER_FILE))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    lengths = {r.doc_id: r.n_tokens for r in packing.pack_documents(spark, str(tmp_path)).collect()}
+    assert lengths == {i: len(known.encode(t, add_special_tokens=False).ids) for i, t in texts.items()}
+
+
 def test_boundaries_are_optimal():
     from itertools import combinations
 
