@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from decimal import Decimal
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,6 +109,52 @@ def patch_rows(rows: DataFrame, patches: DataFrame, key: str, fields: list[str])
     return out.drop("_pkey", *[f"_p_{f}" for f in fields])
 
 
+LINE_EDIT_COLUMNS = ["edit_no", "distributor", "statement", "order_id", "description", "action", "new_code", "new_amount"]
+EXPENSE_EDIT_COLUMNS = ["edit_no", "statement", "description", "action", "new_value"]
+
+
+def _apply_edits(rows: DataFrame, edits: DataFrame, key: list[str], sets: dict[str, tuple[str, str]], deletes: str | None) -> DataFrame:
+    """Apply reviewers' edits to every row that has the values of ``key``, its last column compared
+    so that NULL names NULL.  ``sets`` gives per action the column to set and the column holding the
+    new value, NULL included; per action the highest edit_no wins.  Adds ``edited``.
+
+    Edits are summed up per key first, so a row meets one row of edits, however many there are.
+    """
+    known = edits.where(F.col("action").isin([*sets, *([deletes] if deletes else [])]))
+    last = known.groupBy(*[F.col(c).alias(f"_e_{c}") for c in key]).agg(
+        *[F.max_by(F.when(F.col("action") == a, F.struct(F.col(value).alias("value"))), F.when(F.col("action") == a, F.col("edit_no"))).alias(f"_{a}")
+          for a, (_, value) in sets.items()],
+        F.bool_or(F.col("action") == F.lit(deletes)).alias("_delete"),
+    )
+    same = reduce(and_, [rows[c] == last[f"_e_{c}"] for c in key[:-1]]) & rows[key[-1]].eqNullSafe(last[f"_e_{key[-1]}"])
+    out = rows.join(last, same, "left")
+    if deletes:
+        out = out.where(~F.coalesce("_delete", F.lit(False)))
+    named = reduce(or_, [F.col(f"_{a}").isNotNull() for a in sets])
+    out = out.withColumn("edited", named)
+    for action, (column, _) in sets.items():
+        new = F.col(f"_{action}")
+        out = out.withColumn(column, F.when(new.isNotNull(), new["value"].cast(rows.schema[column].dataType)).otherwise(F.col(column)))
+    return out.select(*rows.columns, "edited")
+
+
+def apply_line_edits(matched: DataFrame, edits: DataFrame) -> DataFrame:
+    """Matched sales lines after reviewers' edits, with ``edited``.
+
+    An edit names lines by distributor, statement, order_id and description.  Its action sets the UPC
+    (``upc``), the ISRC (``isrc``) or the amount (``refund``), or removes the line (``delete``).
+    """
+    sets = {"upc": ("upc_id", "new_code"), "isrc": ("isrc_id", "new_code"), "refund": ("amount", "new_amount")}
+    return _apply_edits(matched, edits, ["distributor", "statement", "order_id", "description"], sets, "delete")
+
+
+def apply_expense_edits(staged: DataFrame, edits: DataFrame) -> DataFrame:
+    """Staged expense lines after reviewers' edits, with ``edited``.  An edit names lines by statement
+    and description; its action sets the artist, the release (``catalog``) or the type."""
+    sets = {"artist": ("artist_name", "new_value"), "catalog": ("catalog_number", "new_value"), "type": ("expense_type", "new_value")}
+    return _apply_edits(staged, edits, ["statement", "description"], sets, None)
+
+
 def fix_opening_balances(opening_feed: DataFrame, fixes: DataFrame, md: MasterData) -> DataFrame:
     """Assign written names to registered artists, then mark every row whose name is now a
     registered artist as known.  Fixes are (written_name, artist_name)."""

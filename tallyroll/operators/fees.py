@@ -41,12 +41,31 @@ def _order_key() -> F.Column:
     )
 
 
-def allocate_order_fees(lines: DataFrame, fee_settings: DataFrame, order_lines: DataFrame | None = None) -> DataFrame:
+def physical_sums(lines: DataFrame, *by: str) -> DataFrame:
+    """What an order's fee is computed from: the sum and number of its physical lines, as
+    ``order_key``, ``physical_sum`` and ``physical_lines``, further divided ``by`` columns."""
+    keyed = lines.withColumn("order_key", _order_key()).where((F.col("medium") == "physical") & F.col("order_key").isNotNull())
+    return keyed.groupBy(*by, "order_key").agg(
+        F.sum("amount").cast(AMOUNT).alias("physical_sum"), F.count(F.lit(1)).alias("physical_lines")
+    )
+
+
+def order_totals(sums: DataFrame) -> DataFrame:
+    """Add up partial ``physical_sums`` of the same order."""
+    return sums.groupBy("order_key").agg(
+        F.sum("physical_sum").cast(AMOUNT).alias("physical_sum"), F.sum("physical_lines").alias("physical_lines")
+    )
+
+
+def allocate_order_fees(
+    lines: DataFrame, fee_settings: DataFrame, order_lines: DataFrame | None = None, totals: DataFrame | None = None
+) -> DataFrame:
     """Add ``label_fee`` (cents) and ``label_net`` (amount less fee, rounded to 8 places).
 
     ``order_lines`` (default ``lines``) are the lines the per-order sums are taken from.
     Matching changes neither distributor, order id, medium nor amount, so the sums can come
-    from the staged lines and ``lines`` (the matched ones) is then read only once.
+    from the staged lines and ``lines`` (the matched ones) is then read only once.  Sums that are
+    known already are given as ``totals`` (see ``order_totals``).
     """
     settings = F.broadcast(
         fee_settings_known(fee_settings).select(
@@ -58,18 +77,12 @@ def allocate_order_fees(lines: DataFrame, fee_settings: DataFrame, order_lines:
     )
     keyed = lines.withColumn("_order", _order_key())
     physical = F.col("medium") == "physical"
-    source = keyed if order_lines is None else order_lines.withColumn("_order", _order_key())
-    orders = (
-        source.where(physical & F.col("_order").isNotNull())
-        .groupBy("_order")
-        .agg(
-            F.sum("amount").cast(AMOUNT).alias("_phys_sum"),
-            F.count(F.lit(1)).alias("_phys_lines"),
-        )
-    )
+    if totals is None:
+        totals = physical_sums(lines if order_lines is None else order_lines)
+    orders = totals.toDF("_order_join", "_phys_sum", "_phys_lines")
     joined = (
         keyed.withColumn("_order_join", spread_key(F.col("_order"), *ROW_SALT))
-        .join(orders.withColumnRenamed("_order", "_order_join"), "_order_join", "left")
+        .join(orders, "_order_join", "left")
         .join(settings, F.col("distributor") == F.col("_fee_distributor"), "left")
     )
     # A physical line without an order id is its own one-line order.

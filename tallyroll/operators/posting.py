@@ -41,24 +41,26 @@ def resolve_income_keys(lines: DataFrame, md: MasterData) -> DataFrame:
 
 def post_income(
     matched: DataFrame, md: MasterData, fee_settings: DataFrame, staged: DataFrame | None = None,
-    marks: list[str] = (),
+    marks: list[str] = (), totals: DataFrame | None = None,
 ) -> DataFrame:
     """The income ledger rows of matched staged lines: keys resolved, fees applied.  When the
-    staged lines are given, per-order fee sums are taken from them (see
+    staged lines or the orders' ``totals`` are given, per-order fee sums are taken from them (see
     ``allocate_order_fees``).  ``marks`` are further columns of the lines to keep."""
-    with_fees = allocate_order_fees(matched, fee_settings, staged)
+    with_fees = allocate_order_fees(matched, fee_settings, staged, totals)
     resolved = resolve_income_keys(with_fees, md)
     return resolved.withColumn("transaction_type", F.lit("income")).select(*INCOME_LEDGER_COLUMNS, *marks)
 
 
-def charge_fees_again(ledger: DataFrame, fee_settings: DataFrame) -> DataFrame:
-    """Posted lines with the fees of other settings.  The ledger keeps all that fees depend on,
-    so the lines need no second matching."""
-    return allocate_order_fees(ledger.drop("label_fee", "label_net"), fee_settings).select(*INCOME_LEDGER_COLUMNS)
+def charge_fees_again(ledger: DataFrame, fee_settings: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Posted lines with the fees of other settings or of changed orders.  The ledger keeps all that
+    fees depend on, so the lines need no second matching."""
+    charged = allocate_order_fees(ledger.drop("label_fee", "label_net"), fee_settings, totals=totals)
+    return charged.select(*ledger.columns)
 
 
-def post_expenses(staged: DataFrame, md: MasterData) -> DataFrame:
-    """The expense ledger rows: artist, catalog and type kept only where they resolve."""
+def post_expenses(staged: DataFrame, md: MasterData, marks: list[str] = ()) -> DataFrame:
+    """The expense ledger rows: artist, catalog and type kept only where they resolve.  ``marks`` are
+    further columns of the lines to keep."""
     artists = md.artists.select(F.col("artist_name").alias("_a"), F.lit(True).alias("_artist_ok"))
     numbers = md.catalogs.select(F.col("catalog_number").alias("_c")).distinct().withColumn("_catalog_ok", F.lit(True))
     out = staged.join(artists, staged["artist_name"] == artists["_a"], "left")
@@ -69,7 +71,7 @@ def post_expenses(staged: DataFrame, md: MasterData) -> DataFrame:
         .withColumn("catalog_number", F.when(F.col("_catalog_ok"), F.col("catalog_number")))
         .withColumn("expense_type", F.when(kind.isin(*EXPENSE_TYPES), kind))
         .withColumn("transaction_type", F.lit("expense"))
-        .select(*EXPENSE_LEDGER_COLUMNS)
+        .select(*EXPENSE_LEDGER_COLUMNS, *marks)
     )
 
 
@@ -110,12 +112,6 @@ def discard_imports(rows: DataFrame, imports: DataFrame) -> DataFrame:
     return rows.join(imports, ["distributor", "statement"], "left_anti")
 
 
-def retract_imports(ledger: DataFrame, registry: DataFrame, imports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Ledger and registry without the retracted imports."""
-    gone = imports.select(F.col("distributor").alias("source"), "statement")
-    return discard_imports(ledger, imports), registry.join(gone, ["source", "statement"], "left_anti")
-
-
 def distributor_list(spark) -> DataFrame:
     """The fixed distributor list with its ids (1-based position)."""
     return spark.createDataFrame(

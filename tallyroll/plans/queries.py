@@ -29,14 +29,13 @@ from tallyroll.operators.statements import (
     statement_total as _total,
 )
 from tallyroll.plans import jobs
-from tallyroll.plans.books import Books, union_all, load_opening_balances as _load_opening
+from tallyroll.plans.books import Books, load_opening_balances as _load_opening
 from tallyroll.plans.workspace import Workspace
 from tallyroll.session import session_setting
-from tallyroll.sources.csv import LAYOUTS
 from tallyroll.sources.schemas import FEE_SETTINGS as FEES
 from tallyroll.sources.schemas import FEEDS, SETTLED_COLUMNS, STATEMENT_DETAIL_COLUMNS
 from tallyroll.sources.schemas import STAGED_SALES_COLUMNS as SALES_COLUMNS
-from tallyroll.sources.uploads import UPLOADED_LINES, latest_uploads, lines_of, normalized_uploads, uploaded_lines
+from tallyroll.sources.uploads import latest_uploads, lines_of, uploaded_lines
 
 
 def _books(spark: SparkSession, feeds_dir: str, start: date | None = None, end: date | None = None) -> Books:
@@ -58,8 +57,7 @@ def register_artists(spark, feeds_dir):
     ws = Workspace.for_run(spark, feeds_dir)
     current = ws.read("artists", b.md.artists.schema)
     new = append_new_artists(current, b.md.artists)
-    ws.replace("artists", current.unionByName(new).coalesce(1))
-    return ws.read("artists", b.md.artists.schema)
+    return ws.replace("artists", current.unionByName(new))
 
 
 def load_catalogs(spark, feeds_dir):
@@ -78,8 +76,7 @@ def merge_track_edits(spark, feeds_dir):
     """Rewrite the recordings with the requested edits and return them as stored."""
     b = _books(spark, feeds_dir)
     ws = Workspace.for_run(spark, feeds_dir)
-    ws.replace("edited_tracks", corrections.merge_track_edits(b.md, b.feeds.track_edits))
-    return ws.read_path(ws.current("edited_tracks"))
+    return jobs.edit_tracks(ws, b.md, b.feeds.track_edits)
 
 
 def link_tracks(spark, feeds_dir):
@@ -111,8 +108,7 @@ def load_opening_balances(spark, feeds_dir):
     """Replace the stored opening balances with the sheet, resolving names exactly."""
     b = _books(spark, feeds_dir)
     ws = Workspace.for_run(spark, feeds_dir)
-    ws.replace("opening_balances", _load_opening(b.feeds.opening_feed, b.md).coalesce(1))
-    return ws.read_path(ws.current("opening_balances"))
+    return ws.replace("opening_balances", _load_opening(b.feeds.opening_feed, b.md))
 
 
 def catalog_documents(spark, feeds_dir):
@@ -125,11 +121,8 @@ def load_master_csv(spark, feeds_dir):
     ws = Workspace.for_run(spark, feeds_dir)
     sheets = ["catalog", "version", "track"]
     files = latest_uploads(_books(spark, feeds_dir).feeds.csv_uploads.where(F.col("source").isin(sheets)))
-    ws.replace("uploaded_lines", uploaded_lines(files), ["source"])
-    lines = ws.read("uploaded_lines", UPLOADED_LINES)
-    for sheet in sheets:
-        ws.replace(f"{sheet}_feed", lines_of(lines, sheet, FEEDS[f"{sheet}_feed"]))
-    feeds = [ws.read(f"{sheet}_feed", FEEDS[f"{sheet}_feed"]) for sheet in sheets]
+    lines = ws.replace("uploaded_lines", uploaded_lines(files), ["source"])
+    feeds = [ws.replace(f"{sheet}_feed", lines_of(lines, sheet, FEEDS[f"{sheet}_feed"])) for sheet in sheets]
     md = MasterData(*feeds, spark.createDataFrame([], FEEDS["bundle_feed"]))
     return documents.catalog_documents(jobs.store_master_data(ws, md))
 
@@ -183,21 +176,15 @@ def ingest_layout(spark, feeds_dir, raw: DataFrame, normalize, distributor: str)
 def ingest_sales_csv(spark, feeds_dir):
     """Stage the uploaded sales files of every layout, each in its last version."""
     ws = Workspace.for_run(spark, feeds_dir)
-    files = latest_uploads(_books(spark, feeds_dir).feeds.csv_uploads).where(F.col("source").isin(list(LAYOUTS)))
-    ws.replace("uploaded_lines", uploaded_lines(files), ["source"])
-    lines = ws.read("uploaded_lines", UPLOADED_LINES)
-    normalized = union_all([normalized_uploads(lines, layout) for layout in LAYOUTS])
-    names = files.select(F.col("source").alias("distributor"), F.col("file_name").alias("statement"))
-    _checked(jobs.stage_normalized(ws, normalized, names, fresh=True), "staging uploads")
-    return jobs.staged_sales(ws).select(*SALES_COLUMNS)
+    _checked(jobs.stage_uploads(ws, _books(spark, feeds_dir).feeds.csv_uploads), "staging uploads")
+    return jobs.staged_sales(ws)
 
 
 def ingest_expense_csv(spark, feeds_dir):
     """Stage the uploaded expense sheets, each in its last version."""
     ws = Workspace.for_run(spark, feeds_dir)
     files = latest_uploads(_books(spark, feeds_dir).feeds.csv_uploads.where(F.col("source") == "expense"))
-    ws.replace("uploaded_lines", uploaded_lines(files), ["source"])
-    sheets = lines_of(ws.read("uploaded_lines", UPLOADED_LINES), "expense", FEEDS["expense_feed"])
+    sheets = lines_of(ws.replace("uploaded_lines", uploaded_lines(files), ["source"]), "expense", FEEDS["expense_feed"])
     _checked(jobs.stage_expense_sheets(ws, sheets), "staging expense uploads")
     return jobs.staged_expenses(ws)
 
@@ -295,8 +282,7 @@ def post_all(spark, feeds_dir) -> Workspace:
     b = _books(spark, feeds_dir)
     ws = Workspace.for_run(spark, feeds_dir)
     _checked(jobs.stage_sales(ws, b), "staging sales")
-    jobs.match_stored(ws, b.md)
-    jobs.post_staged_income(ws, b.md, b.feeds.fee_settings)
+    jobs.post_staged_income(ws, b.md, b.feeds.fee_settings, match=True)
     _checked(jobs.stage_expenses(ws, b), "staging expenses")
     jobs.post_staged_expenses(ws, b.md)
     return ws
@@ -306,8 +292,7 @@ def post_income(spark, feeds_dir):
     b = _books(spark, feeds_dir)
     ws = Workspace.for_run(spark, feeds_dir)
     _checked(jobs.stage_sales(ws, b), "staging sales")
-    jobs.match_stored(ws, b.md)
-    return jobs.post_staged_income(ws, b.md, b.feeds.fee_settings)
+    return jobs.post_staged_income(ws, b.md, b.feeds.fee_settings, match=True)
 
 
 def post_expenses(spark, feeds_dir):
@@ -403,27 +388,16 @@ def statement_detail(spark, feeds_dir, start=None, end=None):
     return _books(spark, feeds_dir, start, end).detail.select(*STATEMENT_DETAIL_COLUMNS)
 
 
-def _whole_span(ws: Workspace) -> tuple[date, date]:
-    """The first and last date of the posted lines: the default statement period."""
-    span = (
-        jobs.income_ledger(ws).select("date").unionByName(jobs.expense_ledger(ws).select("date"))
-        .agg(F.min("date").alias("first"), F.max("date").alias("last"))
-        .first()
-    )
-    return span["first"], span["last"]
-
-
 def generate_statement(spark, feeds_dir, start=None, end=None):
     """Post everything, then build and store the period's statement detail."""
     ws = post_all(spark, feeds_dir)
     b = _books(spark, feeds_dir)
     if start is None or end is None:
-        first, last = _whole_span(ws)
+        first, last = jobs.posted_span(ws)
         start, end = start or first, end or last
     opening = _load_opening(b.feeds.opening_feed, b.md).where("known")
     jobs.store_statements(ws, b.md, [(1, start, end)], opening)
-    detail = ws.read_path(ws.current("statement_detail"))
-    return detail.where(F.col("statement_id") == jobs.statement_id(start, end)).select(*STATEMENT_DETAIL_COLUMNS)
+    return jobs.read_statement(ws, start, end)
 
 
 def previous_balances(spark, feeds_dir, predecessor: DataFrame | None = None):
@@ -454,7 +428,7 @@ def settle_statement(spark, feeds_dir, start=None, end=None):
     ws = post_all(spark, feeds_dir)
     b = _books(spark, feeds_dir)
     if start is None or end is None:
-        first, last = _whole_span(ws)
+        first, last = jobs.posted_span(ws)
         start, end = start or first, end or last
     opening = _load_opening(b.feeds.opening_feed, b.md).where("known")
     return jobs.store_statements(ws, b.md, [(1, start, end)], opening).select(*SETTLED_COLUMNS)
@@ -482,7 +456,7 @@ def carry_forward_balances(spark, feeds_dir, periods=None):
     ws = post_all(spark, feeds_dir)
     b = _books(spark, feeds_dir)
     if periods is None:
-        periods = quarters(*_whole_span(ws))
+        periods = quarters(*jobs.posted_span(ws))
     opening = _load_opening(b.feeds.opening_feed, b.md).where("known")
     return jobs.store_statements(ws, b.md, periods, opening).select(
         "period_no", "artist_name", "previous_balance", "sales", "advances", "recoupables", "split", "balance_forward"
@@ -502,7 +476,7 @@ def close_period(spark, feeds_dir, start=None, end=None):
     _checked(jobs.stage_expenses(ws, b), "staging expenses")
     jobs.post_staged_expenses(ws, md)
     if start is None or end is None:
-        first, last = _whole_span(ws)
+        first, last = jobs.posted_span(ws)
         start, end = start or first, end or last
     opening = _load_opening(b.feeds.opening_feed, md).where("known")
     return jobs.store_statements(ws, md, [(1, start, end)], opening).select(*SETTLED_COLUMNS)
@@ -515,7 +489,7 @@ def statement_registry(spark, feeds_dir):
     ws = post_all(spark, feeds_dir)
     b = _books(spark, feeds_dir)
     opening_rows = _load_opening(b.feeds.opening_feed, b.md).where("known")
-    jobs.store_statements(ws, b.md, quarters(*_whole_span(ws)), opening_rows)
+    jobs.store_statements(ws, b.md, quarters(*jobs.posted_span(ws)), opening_rows)
     registry = ws.read("statement_registry", jobs.STATEMENT_REGISTRY)
     opening = _load_opening(b.feeds.opening_feed, b.md).where("known").agg(
         F.count(F.lit(1)).alias("artists"), F.sum("balance_forward").cast("decimal(18,2)").alias("total_balance")
@@ -524,10 +498,7 @@ def statement_registry(spark, feeds_dir):
         F.lit(None).cast("date").alias("start_date"), F.lit(None).cast("date").alias("end_date"),
         F.lit(None).cast("string").alias("previous_statement_id"), "artists", "total_balance",
     )
-    path = ws.current("statement_balances")
-    if path is None:
-        return opening
-    balances = ws.read_path(path).groupBy("statement_id").agg(
+    balances = ws.read("statement_balances").groupBy("statement_id").agg(
         F.count(F.lit(1)).alias("artists"), F.sum("balance_forward").cast("decimal(18,2)").alias("total_balance")
     )
     stmts = registry.join(balances, "statement_id", "left").select(
@@ -577,8 +548,7 @@ def artist_statement_documents(spark, feeds_dir, start=None, end=None):
     b = _books(spark, feeds_dir, start, end)
     docs = documents.artist_statement_documents(b.shared_detail, settle(_summary(b.shared_detail, b.previous, b.md.artists)), b.md)
     ws = Workspace.for_run(spark, feeds_dir)
-    path = ws.replace("statement_documents", docs)
-    return ws.read_path(path, docs.schema)
+    return ws.replace("statement_documents", docs)
 
 
 def export_artist_lines(spark, feeds_dir, start=None, end=None):
@@ -586,7 +556,7 @@ def export_artist_lines(spark, feeds_dir, start=None, end=None):
     b = _books(spark, feeds_dir, start, end)
     lines = reports.export_lines(b.detail, b.md)
     ws = Workspace.for_run(spark, feeds_dir)
-    path = ws.new_path("artist_exports")
+    path = ws.new_folder("artist_exports")
     (
         lines.withColumn("net", F.col("net").cast("string"))
         .repartition("artist_name")
@@ -612,10 +582,8 @@ def _fix_by_rule(spark, feeds_dir, rules, apply, columns) -> DataFrame:
     b, ws, matched = _stage_and_match(spark, feeds_dir)
     rule_list = corrections.rules_from_frame(rules) if isinstance(rules, DataFrame) else list(rules)
     fixed = apply(review.flag_sales(matched, b.md), rule_list)
-    ws.replace("staged_sales_fixes", fixed.hint("rebalance", *jobs.IMPORT_KEY), jobs.IMPORT_KEY)
-    stored = ws.read_path(ws.current("staged_sales_fixes"), fixed.schema)
+    stored = jobs.rewrite_staged_sales(ws, fixed, ["updated"])
     jobs.report_marked(ws, "fixed_lines", stored, "updated")
-    jobs.rewrite_staged_sales(ws, stored)
     return stored.select(*columns)
 
 
@@ -707,10 +675,8 @@ def retract_expense_imports(spark, feeds_dir, statements: list[str]) -> DataFram
     b = _books(spark, feeds_dir)
     ws = Workspace.for_run(spark, feeds_dir)
     _checked(jobs.stage_expenses(ws, b), "staging expenses")
-    kept = jobs.post_staged_expenses(ws, b.md).where(~F.col("statement").isin(statements))
-    ws.replace("expense_ledger", kept.hint("rebalance", "statement"), ["statement"])
-    retracted = (F.col("kind") == "expense") & F.col("statement").isin(statements)
-    ws.replace("import_registry", jobs.import_registry(ws).where(~retracted))
+    jobs.post_staged_expenses(ws, b.md)
+    jobs.retract_expenses(ws, statements)
     return jobs.expense_ledger(ws)
 
 
@@ -718,8 +684,7 @@ def fix_opening_balances(spark, feeds_dir, fixes: DataFrame) -> DataFrame:
     b = _books(spark, feeds_dir)
     ws = Workspace.for_run(spark, feeds_dir)
     fixed = corrections.fix_opening_balances(b.feeds.opening_feed, fixes, b.md)
-    ws.replace("opening_balances", fixed.coalesce(1))
-    return ws.read_path(ws.current("opening_balances"))
+    return ws.replace("opening_balances", fixed)
 
 
 def merge_catalog_edits(spark, feeds_dir, edits: DataFrame) -> DataFrame:
@@ -727,15 +692,13 @@ def merge_catalog_edits(spark, feeds_dir, edits: DataFrame) -> DataFrame:
     current (readers of the old version are unaffected)."""
     b = _books(spark, feeds_dir)
     ws = Workspace.for_run(spark, feeds_dir)
-    ws.replace("catalogs", corrections.merge_catalog_edits(b.md.catalog_per_number, edits))
-    return ws.read_path(ws.current("catalogs"))
+    return ws.replace("md_catalogs", corrections.merge_catalog_edits(b.md.catalog_per_number, edits))
 
 
 def merge_fee_settings(spark, feeds_dir, changes: DataFrame) -> DataFrame:
     b = _books(spark, feeds_dir)
     ws = Workspace.for_run(spark, feeds_dir)
-    ws.replace("fee_settings", corrections.merge_fee_settings(b.feeds.fee_settings, changes).coalesce(1))
-    return ws.read_path(ws.current("fee_settings"))
+    return ws.replace("fee_settings", corrections.merge_fee_settings(b.feeds.fee_settings, changes))
 
 
 def delete_artists(spark, feeds_dir, names: DataFrame) -> DataFrame:
@@ -744,19 +707,17 @@ def delete_artists(spark, feeds_dir, names: DataFrame) -> DataFrame:
     b = _books(spark, feeds_dir)
     ws = Workspace.for_run(spark, feeds_dir)
     report, artists, tracks, links = corrections.delete_artists(b.md, names)
-    ws.replace("artist_deletions", report.coalesce(1))
-    ws.replace("md_artists", artists)
-    ws.replace("md_tracks", tracks)
-    ws.replace("md_track_links", links)
-    return ws.read_path(ws.current("artist_deletions"))
+    with ws.together():
+        for name, table in {"md_artists": artists, "md_tracks": tracks, "md_track_links": links}.items():
+            ws.replace(name, table)
+        return ws.replace("artist_deletions", report)
 
 
 def replace_bundle_members(spark, feeds_dir, members: DataFrame) -> DataFrame:
     b = _books(spark, feeds_dir)
     ws = Workspace.for_run(spark, feeds_dir)
     with session_setting(spark, "spark.sql.unionOutputPartitioning", "false"):
-        ws.replace("md_bundle_links", corrections.replace_bundle_members(b.md.bundle_links, members, b.md.versions))
-    return ws.read_path(ws.current("md_bundle_links"))
+        return ws.replace("md_bundle_links", corrections.replace_bundle_members(b.md.bundle_links, members, b.md.versions))
 
 
 def exclude_versions(spark, feeds_dir, skus: DataFrame, start=None, end=None) -> DataFrame:
@@ -774,7 +735,7 @@ def _closed(spark, feeds_dir, start=None, end=None) -> tuple[Workspace, Books, t
     ws = post_all(spark, feeds_dir)
     b = _books(spark, feeds_dir)
     if start is None or end is None:
-        first, last = _whole_span(ws)
+        first, last = jobs.posted_span(ws)
         start, end = start or first, end or last
     opening = _load_opening(b.feeds.opening_feed, b.md).where("known")
     jobs.store_statements(ws, b.md, [(1, start, end)], opening)
@@ -796,7 +757,7 @@ def restate_period(spark, feeds_dir, start: date, end: date, fee_changes: DataFr
     ws.replace("fee_settings", corrections.merge_fee_settings(b.feeds.fee_settings, fee_changes))
     jobs.retract_income(ws, retracted, ws.read("fee_settings", FEES))
     jobs.store_statements(ws, b.md, [period], opening, edition="restated")
-    balances = ws.read_path(ws.current("statement_balances"))
+    balances = ws.read("statement_balances")
 
     def figures(edition: str, prefix: str) -> DataFrame:
         return balances.where(F.col("statement_id") == jobs.statement_id(start, end, edition)).select(
@@ -820,9 +781,13 @@ def _closed_periods(spark, feeds_dir, periods) -> tuple[Workspace, DataFrame]:
 
 def revise_statements(spark, feeds_dir, periods, removed: list[int], predecessors: dict[int, int | None]) -> DataFrame:
     """Close consecutive periods, then remove some of their statements, change what others open
-    from, and settle all that remain again."""
+    from, and settle those concerned again.  Statements are named by their period numbers, the
+    opening balances by 0."""
     ws, opening = _closed_periods(spark, feeds_dir, periods)
-    return jobs.revise_statements(ws, opening, removed, predecessors).select(
+    ids = {None: None, 0: jobs.OPENING_ID} | {no: jobs.statement_id(start, end) for no, start, end in periods}
+    revised = jobs.revise_statements(ws, opening, [ids[n] for n in removed], {ids[n]: ids[p] for n, p in predecessors.items()})
+    numbers = F.create_map(*[F.lit(v) for no, sid in ids.items() if sid for v in (sid, no)])
+    return revised.withColumn("predecessor_no", F.try_element_at(numbers, F.col("previous_statement_id"))).select(
         "period_no", "predecessor_no", "artist_name", "previous_balance", "sales", "advances", "recoupables",
         "split", "balance_forward",
     )
@@ -839,7 +804,7 @@ def reconcile_statement_income(spark, feeds_dir, start: date, end: date) -> Data
     first, as both sides read them."""
     b = _books(spark, feeds_dir, start, end)
     ws = Workspace.for_run(spark, feeds_dir)
-    posted = ws.read_path(ws.replace("period_income", b.period_income), b.period_income.schema)
+    posted = ws.replace("period_income", b.period_income)
     return reports.reconcile_income(posted, allocation.allocate_income(posted, b.md))
 
 
@@ -857,7 +822,7 @@ def replace_versions(spark, feeds_dir) -> DataFrame:
     ws = Workspace.for_run(spark, feeds_dir)
     sold = b.income_ledger.select("version_number").distinct()
     edited = corrections.replace_versions(b.md, b.feeds.version_edits, sold)
-    return ws.read_path(ws.replace("md_versions", edited), edited.schema)
+    return ws.replace("md_versions", edited)
 
 
 def delete_products(spark, feeds_dir, releases: DataFrame | None = None, bundles: DataFrame | None = None) -> DataFrame:
@@ -870,7 +835,7 @@ def delete_products(spark, feeds_dir, releases: DataFrame | None = None, bundles
     bundles = md.bundles if bundles is None else bundles
     sold = b.income_ledger.where(F.col("bundle_number").isNotNull())
     report = corrections.deletable_products(md, releases, bundles, sold, b.expense_ledger)
-    stored = ws.read_path(ws.replace("product_deletions", report), report.schema)
+    stored = ws.replace("product_deletions", report)
     for name, table in corrections.delete_products(md, stored).items():
         ws.replace(f"md_{name}", table)
     return stored

@@ -305,18 +305,20 @@ SALES_LAYOUTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 }
 
 
+def is_readable() -> Column:
+    """Whether the date of a normalised row parsed or was absent."""
+    return F.col("date_text").isNull() | F.col("date").isNotNull()
+
+
 def staged_rows(normalized: DataFrame) -> DataFrame:
     """Rows whose date parsed or was absent, in canonical columns."""
-    ok = F.col("date_text").isNull() | F.col("date").isNotNull()
     keep = STAGED_SALES_COLUMNS + ([LINE_ID] if LINE_ID in normalized.columns else [])
-    return normalized.where(ok).select(*keep)
+    return normalized.where(is_readable()).select(*keep)
 
 
-def quarantined_rows(normalized: DataFrame) -> DataFrame:
-    """Rows whose date text did not parse: kept aside and reported, never staged."""
-    bad = F.col("date_text").isNotNull() & F.col("date").isNull()
-    return normalized.where(bad).select("distributor", "statement", "date_text", "order_id", "amount")
+QUARANTINE_COLUMNS = ["distributor", "statement", "date_text", "order_id", "amount"]
 
 
-def empty_staged(spark) -> DataFrame:
-    return spark.createDataFrame([], STAGED_SALES)
+def quarantined_rows(normalized: DataFrame) -> DataFrame:
+    """Rows whose date text did not parse: kept aside and reported, never staged."""
+    return normalized.where(~is_readable()).select(*QUARANTINE_COLUMNS)

@@ -7,6 +7,7 @@ fails at the read instead of mis-typing money or keys downstream.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DateType,
@@ -30,6 +31,7 @@ def _schema(spec: str) -> StructType:
         "date": DateType(),
         "boolean": BooleanType(),
         "binary": BinaryType(),
+        "array<string>": ArrayType(StringType()),
         "cents": CENTS,
         "amount": AMOUNT,
         "percent": PERCENT,
@@ -113,6 +115,14 @@ VERSION_EDITS = _schema(
     " format string"
 )
 
+CHANGE_REQUESTS = _schema(
+    "edit_no bigint, subject string, action string, artist_name string, new_artist_name string, contact_no bigint,"
+    " prenom string, middle string, surnom string, address string, phone string, bank_name string, bban string, notes string,"
+    " bundle_number string, new_bundle_number string, new_bundle_name string, new_upc string, members array<string>,"
+    " distributor string, statement string, order_id string, description string, new_code string, new_amount cents,"
+    " new_value string"
+)
+
 CSV_UPLOADS = _schema("upload_id bigint, source string, file_name string, content binary")
 
 FEEDS = {
@@ -131,6 +141,7 @@ FEEDS = {
     "track_edits": TRACK_EDITS,
     "version_edits": VERSION_EDITS,
     "csv_uploads": CSV_UPLOADS,
+    "change_requests": CHANGE_REQUESTS,
 }
 
 # The canonical staged sales row every sales layout is normalised to.

@@ -29,8 +29,8 @@ def test_files_replace_only_their_own_rows(spark, tmp_path):
     ws = Workspace(spark, str(tmp_path))
     files = lambda *names: spark.createDataFrame([("master", n) for n in names], "distributor string, statement string")
     stage = lambda rows, *names: jobs.stage_normalized(ws, normalized(spark, rows), files(*names)).collect()
-    held = lambda table, schema: sorted(r.statement + r.order_id for r in ws.read(table, schema).collect())
-    both = lambda: (held("staged_sales", jobs.STAGED_SALES), held("quarantine", jobs.QUARANTINE))
+    held = lambda rows: sorted(r.statement + r.order_id for r in rows.collect())
+    both = lambda: (held(jobs.staged_sales(ws)), held(jobs.quarantine(ws)))
 
     stage([("a", "2020-01-01", "1"), ("a", "pending", "2")], "a")
     stage([("b", "2020-01-01", "3"), ("b", "soon", "4")], "b")

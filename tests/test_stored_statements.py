@@ -2,16 +2,18 @@
 
 from datetime import date
 from decimal import Decimal as D
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyroll.operators import corrections, reports
 from tallyroll.operators.allocation import allocate_income, period_rows
-from tallyroll.operators.posting import charge_fees_again, post_income
+from tallyroll.operators.posting import charge_fees_again, post_income, register_imports
 from tallyroll.plans import jobs
 from tallyroll.plans.queries import quarters
 from tallyroll.plans.workspace import Workspace
-from tallyroll.sources.schemas import EXPENSE_LEDGER, FEE_SETTINGS, INCOME_LEDGER, STAGED_SALES, VERSION_EDITS
+from tallyroll.sources.schemas import EXPENSE_LEDGER, FEE_SETTINGS, INCOME_LEDGER, STAGED_EXPENSES, STAGED_SALES, VERSION_EDITS
 from tests.test_rules import master_data, staged_row
 
 YEAR = quarters(date(2020, 1, 1), date(2020, 12, 31))
@@ -39,6 +41,7 @@ def books(spark, tmp_path):
     )
     ws.replace("income_ledger", ledger, jobs.IMPORT_KEY)
     ws.replace("expense_ledger", rows(spark, EXPENSE_LEDGER), ["statement"])
+    ws.replace("import_registry", register_imports(ledger, rows(spark, STAGED_EXPENSES)))
     opening = spark.createDataFrame([("Lead", D("100.00"))], "artist_name string, balance_forward decimal(18,2)")
     jobs.store_statements(ws, md, YEAR, opening)
     return ws, md, opening
@@ -53,12 +56,17 @@ def test_history_follows_the_quarters(books):
 
 def test_statements_are_removed_and_relinked(books):
     ws, _, opening = books
-    settled = lambda **change: [
-        (r.period_no, r.predecessor_no, r.previous_balance, r.balance_forward)
-        for r in jobs.revise_statements(ws, opening, **change).orderBy("period_no").collect()
-    ]
-    with pytest.raises(ValueError, match="statement 3 cannot open from statement 2"):
-        jobs.revise_statements(ws, opening, [2], {})
+    ids = {0: jobs.OPENING_ID, None: None} | {no: jobs.statement_id(start, end) for no, start, end in YEAR}
+    number = {sid: no for no, sid in ids.items()}
+
+    def settled(removed, predecessors):
+        revised = jobs.revise_statements(ws, opening, [ids[n] for n in removed], {ids[n]: ids[p] for n, p in predecessors.items()})
+        return [(r.period_no, number[r.previous_statement_id], r.previous_balance, r.balance_forward) for r in revised.orderBy("period_no").collect()]
+
+    with pytest.raises(ValueError, match="cannot open from statement 2020-04-01"):
+        settled([2], {})
+    with pytest.raises(ValueError, match="from itself"):
+        settled([], {1: 2})
     assert settled(removed=[2], predecessors={3: 1}) == [
         (1, 0, D("100.00"), D("105.00")), (3, 1, D("105.00"), D("125.00")), (4, 3, D("125.00"), D("165.00")),
     ]
@@ -66,6 +74,39 @@ def test_statements_are_removed_and_relinked(books):
     assert settled(removed=[1], predecessors={3: None, 4: 0}) == [(3, None, D("0.00"), D("20.00")), (4, 0, D("100.00"), D("140.00"))]
 
 
+def test_separate_closings_chain_and_follow_a_change(spark, books):
+    """Quarters closed one by one equal those closed together; a later change of the first one
+    reaches the last."""
+    ws, md, opening = books
+    together = sorted(map(str, jobs.balance_history(ws).collect()))
+    previous = jobs.OPENING_ID
+    for no, start, end in YEAR:
+        jobs.store_statements(ws, md, [(1, start, end)], opening, previous=previous)
+        previous = jobs.statement_id(start, end)
+    assert sorted(map(str, jobs.balance_history(ws).collect())) == together
+    jobs.retract_income(ws, spark.createDataFrame([("shopify", "shopify.csv")], "distributor string, statement string"))
+    jobs.store_statements(ws, md, [(1, *YEAR[0][1:])], opening)
+    assert [r.balance_forward for r in jobs.balance_history(ws).collect()] == [D("100.00"), D("110.00"), D("130.00"), D("170.00")]
+
+
+def test_closing_again_leaves_no_old_line(spark, books):
+    ws, md, opening = books
+    imports = [("shopify", "shopify.csv"), ("bandcamp", "bandcamp.csv")]
+    jobs.retract_income(ws, spark.createDataFrame(imports, "distributor string, statement string"))
+    settled = jobs.store_statements(ws, md, YEAR, opening).collect()
+    assert {(r.sales, r.balance_forward) for r in settled} == {(D("0.00"), D("100.00"))}
+    assert jobs.read_statement(ws, *YEAR[0][1:]).count() == 0
+
+
+def test_a_statement_opens_only_the_imports_of_its_time(spark, books):
+    """An import outside the period may even be unreadable: its file is overwritten with junk here."""
+    ws, md, opening = books
+    path = next(r.path for r in ws.read("income_ledger").where("distributor = 'bandcamp'").select(F.input_file_name().alias("path")).collect())
+    with open(urlparse(path).path, "wb") as file:
+        file.write(b"junk")
+    assert jobs.store_statements(ws, md, [(1, *YEAR[0][1:])], opening).where("period_no = 1").first().sales == D("10.00")
+
+
 def test_statements_outlive_retracted_imports(spark, books):
     ws = books[0]
     jobs.retract_income(ws, spark.createDataFrame([("bandcamp", "bandcamp.csv")], "distributor string, statement string"))
@@ -79,7 +120,7 @@ def test_excluded_editions_leave_one_statement(spark, books):
     left = jobs.exclude_from_statement(ws, md, YEAR[1], spark.createDataFrame([("C1lp",)], "version_number string"), opening)
     assert [r.artist_net for r in left.collect()] == [D(5)]
     assert jobs.read_statement(ws, *YEAR[0][1:]).count() == 1
-    balances = ws.read_path(ws.current("statement_balances"))
+    balances = ws.read("statement_balances")
     assert sorted((r.period_no, r.sales) for r in balances.collect()) == [(1, D("10.00")), (2, D("5.00")), (3, D("40.00")), (4, D("80.00"))]
 
 
@@ -112,15 +153,15 @@ def test_rules_mark_the_lines_they_correct(spark, tmp_path):
     )
     staged = [("a", "album", "1", None), ("b", "album", "9", None), ("c", "track", None, "I9"), ("d", "track", None, "I1"), ("e", None, None, None)]
     ws = Workspace(spark, str(tmp_path))
-    ws.replace("staged_sales", spark.createDataFrame(
+    jobs.rewrite_staged_sales(ws, spark.createDataFrame(
         [staged_row(distributor="shopify", statement="f", order_id=o, type=t, upc_id=u, isrc_id=i, medium="physical", amount=D(1)) for o, t, u, i in staged], STAGED_SALES
-    ), jobs.IMPORT_KEY)
+    ))
     jobs.correct_staged_sales(ws, md, [{"rule_no": 1, "new_upc": "1"}], [{"rule_no": 1, "new_isrc": "I1"}])
     posted = jobs.post_staged_income(ws, md, spark.createDataFrame([], FEE_SETTINGS), marks=["corrected"])
     assert sorted((r.order_id, r.version_number, r.isrc, r.corrected) for r in posted.collect()) == [
         ("a", "C1lp", None, False), ("b", "C1lp", None, True), ("c", None, "I1", True), ("d", None, "I1", False), ("e", None, None, False),
     ]
-    assert [r["rows"] for r in ws.read_path(ws.current("corrected_lines")).collect()] == [2]
+    assert [r["rows"] for r in ws.read("corrected_lines").collect()] == [2]
     assert jobs.staged_sales(ws).count() == 0
 
 
