@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.money import AMOUNT, CENTS, PERCENT
 from tallyroll.operators.common import left_lookup
-from tallyroll.operators.dimensions import MasterData, bundle_per_upc
+from tallyroll.operators.dimensions import MasterData, bundle_per_upc, track_per_isrc
 from tallyroll.operators.matching import ROW_SALT
 from tallyroll.sources.schemas import STAGED_EXPENSE_COLUMNS
 
@@ -336,6 +336,49 @@ def merge_track_edits(md: MasterData, edits: DataFrame) -> DataFrame:
     )
 
 
+def follow_track_edits(ledger: DataFrame, tracks: DataFrame, edits: DataFrame) -> DataFrame:
+    """Posted lines with the artists that edits give to their recordings.  A line stays with the
+    recording it was posted to, also if that one's ISRC changes."""
+    last = edits.groupBy("isrc", "track_name").agg(F.max_by(F.struct("new_artist_name"), "edit_no").alias("_edit"))
+    moved = track_per_isrc(tracks).join(last, ["isrc", "track_name"]).select(
+        F.col("isrc").alias("_isrc"), F.col("_edit.new_artist_name").alias("_new_artist"), F.lit(True).alias("_moved")
+    )
+    lines = left_lookup(ledger, moved, F.col("isrc"), "_isrc", ROW_SALT)
+    artist = F.when(F.col("_moved"), F.col("_new_artist")).otherwise(F.col("track_artist"))
+    return lines.withColumn("track_artist", artist).select(*ledger.columns)
+
+
+def merge_bundle_edits(md: MasterData, requests: DataFrame) -> DataFrame:
+    """Every bundle after a batch of edits: old_number, bundle_number, bundle_name, upc, the sorted
+    SKUs of its ``members`` and whether it was ``edited``.
+
+    An edit names a bundle by its number before the batch and overwrites everything, NULL included;
+    of several edits of one bundle the highest edit_no wins.  An edited bundle becomes one row, even
+    if the sheets list it several times.  Members that are not known editions drop out.
+    """
+    new = F.struct("new_bundle_number", "new_bundle_name", "new_upc", "members")
+    last = (
+        requests.where(F.col("subject") == "bundle").groupBy("bundle_number").agg(F.max_by(new, "edit_no").alias("_e"))
+        .join(md.bundles.select("bundle_number").distinct(), "bundle_number", "left_semi")
+    )
+    listed = last.select("bundle_number", F.explode("_e.members").alias("version_number")).join(
+        md.versions.select("version_number"), "version_number", "left_semi"
+    )
+
+    def members(links: DataFrame) -> DataFrame:
+        return links.groupBy("bundle_number").agg(F.sort_array(F.collect_set("version_number")).alias("_members"))
+
+    found = F.coalesce("_members", F.array().cast("array<string>")).alias("members")
+    edited = last.join(members(listed), "bundle_number", "left").select(
+        F.col("bundle_number").alias("old_number"), F.col("_e.new_bundle_number").alias("bundle_number"),
+        F.col("_e.new_bundle_name").alias("bundle_name"), F.col("_e.new_upc").alias("upc"), found, F.lit(True).alias("edited"),
+    )
+    others = md.bundles.join(last, "bundle_number", "left_anti").join(members(md.bundle_links), "bundle_number", "left").select(
+        F.col("bundle_number").alias("old_number"), "bundle_number", "bundle_name", "upc", found, F.lit(False).alias("edited")
+    )
+    return edited.unionByName(others)
+
+
 def replace_versions(md: MasterData, edits: DataFrame, sold: DataFrame) -> DataFrame:
     """Every edition after the releases named in ``edits`` got the lists of editions given there.
 

@@ -6,11 +6,14 @@ artist's or import's report is the same DataFrame filtered, which Catalyst pushe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyroll.functions.money import WIDE_SUM, as_cents
-from tallyroll.operators.common import null_safe_on, spread_key
+from tallyroll.functions.money import AMOUNT, WIDE_SUM, as_cents
+from tallyroll.operators.common import left_lookup, null_safe_on, spread_key
 from tallyroll.operators.dimensions import TRACK_KEY, MasterData, track_name_per_isrc_artist
 from tallyroll.operators.matching import ROW_SALT
 
@@ -290,3 +293,57 @@ def artist_catalogs(md: MasterData, artist_name: str) -> DataFrame:
         )
     )
     return with_versions.unionByName(loose)
+
+
+def find_products(md: MasterData, codes: DataFrame | None = None) -> DataFrame:
+    """Every edition, bundle and recording by each code it carries (SKU, UPC, ISRC or bundle number),
+    with the releases it belongs to.  ``codes`` (code) limits the search; codes compare exactly.
+    Items that share a code each have a row."""
+    def items(rows: DataFrame, kind: str, name: str, catalogs: Column, **columns: str) -> DataFrame:
+        pairs = F.array(*[F.struct(F.col(c).alias("code"), F.lit(t).alias("code_type")) for t, c in columns.items()])
+        return rows.select(F.explode(pairs).alias("c"), F.lit(kind).alias("kind"), F.col(name).alias("name"), catalogs.alias("catalogs")).select(
+            "c.code", "c.code_type", "kind", "name", "catalogs"
+        ).where(F.col("code").isNotNull())
+
+    none = F.array().cast("array<string>")
+    held = F.coalesce("_catalogs", none)
+    in_bundles = md.bundle_links.join(md.versions.select("version_number", "catalog_number"), "version_number")
+    releases = in_bundles.groupBy("bundle_number").agg(F.sort_array(F.collect_set("catalog_number")).alias("_catalogs"))
+    links = md.track_links.groupBy(*[F.col(c).alias(f"_{c}") for c in TRACK_KEY]).agg(F.sort_array(F.collect_set("catalog_number")).alias("_catalogs"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in TRACK_KEY])
+    tracks = md.tracks.join(links, same, "left")
+    found = (
+        items(md.versions, "version", "version_name", F.array("catalog_number"), sku="version_number", upc="upc")
+        .unionByName(items(md.bundles.join(releases, "bundle_number", "left"), "bundle", "bundle_name", held, bundle="bundle_number", upc="upc"))
+        .unionByName(items(tracks, "track", "track_name", held, isrc="isrc"))
+    )
+    return found if codes is None else found.join(codes.select("code").distinct(), "code", "left_semi").select(*found.columns)
+
+
+def release_break_even(income: DataFrame, expenses: DataFrame, md: MasterData) -> DataFrame:
+    """Per release: income, recoupable costs, where it stands, and since when its income has covered
+    its costs without a break.
+
+    ``income`` are dated lines whose bundles are split.  Money is summed per release and day first,
+    so the running total of a release goes over days, however many lines a hit has.
+    """
+    zero = F.lit(0).cast(AMOUNT)
+    owners = md.versions.select(F.col("version_number").alias("_sku"), "catalog_number")
+    earned = left_lookup(income, owners, F.col("version_number"), "_sku", ROW_SALT).where(F.col("catalog_number").isNotNull())
+    spent = expenses.where((F.col("expense_type") == "recoupable") & F.col("date").isNotNull() & F.col("catalog_number").isNotNull())
+    booked = earned.select("catalog_number", "date", F.coalesce("label_net", zero).alias("income"), zero.alias("cost")).unionByName(
+        spent.select("catalog_number", "date", zero.alias("income"), F.coalesce(F.col("net").cast(AMOUNT), zero).alias("cost"))
+    )
+    days = booked.groupBy("catalog_number", "date").agg(F.sum("income").cast(AMOUNT).alias("income"), F.sum("cost").cast(AMOUNT).alias("cost"))
+    days = days.join(md.catalogs.select("catalog_number").distinct(), "catalog_number", "left_semi")
+    by_day = Window.partitionBy("catalog_number").orderBy("date")
+    standing = days.withColumns({
+        "_standing": F.sum(F.col("income") - F.col("cost")).over(by_day), "_next": F.lead("date").over(by_day),
+    })
+    below = F.when(F.col("_standing") < 0, F.col("date"))
+    return standing.groupBy("catalog_number").agg(
+        as_cents(F.sum("income")).alias("income"), as_cents(F.sum("cost")).alias("costs"),
+        as_cents(F.sum(F.col("income") - F.col("cost"))).alias("standing"),
+        # The day after the last one below zero; the first day if there is none.
+        F.when(F.max(below).isNull(), F.min("date")).otherwise(F.max_by("_next", below)).alias("covered_since"),
+    )

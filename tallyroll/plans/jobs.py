@@ -373,6 +373,22 @@ def ledger_lines(ws: Workspace, start: date, end: date) -> tuple[DataFrame, Data
     return income_ledger(ws).where(income & within), expense_ledger(ws).where(expenses & within)
 
 
+def by_arrival(ws: Workspace, lines: DataFrame, periods: list[tuple[int, date, date]], expenses: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Split posted lines into those that had arrived when the period of their date was closed, and
+    those that came later.  An import arrives in the period of its last line, or after all of them."""
+    last = F.lit(periods[-1][0] + 1)
+    for no, _, end in reversed(periods):
+        last = F.when(F.col("end_date") <= F.lit(end), F.lit(no)).otherwise(last)
+    kind = "expense" if expenses else "income"
+    arrived = import_registry(ws).where(F.col("kind") == kind).select(
+        F.col("source").alias("distributor"), "statement", last.alias("_arrived")
+    )
+    key = ["statement"] if expenses else IMPORT_KEY
+    tagged = tag_periods(lines, periods_frame(ws.spark, periods)).join(arrived.select(*key, "_arrived"), key)
+    split = lambda late: tagged.where((F.col("_arrived") > F.col("period_no")) == F.lit(late)).select(*lines.columns)
+    return split(False), split(True)
+
+
 # Statements ----------------------------------------------------------------------------------
 
 STATEMENT_REGISTRY = StructType(
@@ -405,7 +421,7 @@ def store_statements(
     opening: DataFrame,
     edition: str = "",
     previous: str | None = OPENING_ID,
-    income: DataFrame | None = None,
+    posted: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Generate, store and settle consecutive periods in one pass.
 
@@ -414,16 +430,16 @@ def store_statements(
     nothing is left to store.  The first period opens from the statement ``previous``, by default
     from the opening balances, and each other one from the period before.  Statements that open
     from these are settled again.  An ``edition`` names a further statement of the same periods, so
-    that the earlier one stays.  ``income`` is the posted income to share out, by default all of it.
+    that the earlier one stays.  ``posted`` are the income and expense lines to share out, by default
+    all of the ledgers.
 
     Returns the settled rows with ``period_no``.
     """
     ids = {no: statement_id(start, end, edition) for no, start, end in periods}
     start, end = min(p[1] for p in periods), max(p[2] for p in periods)
-    posted, expenses = ledger_lines(ws, start, end)
+    income, expenses = posted or ledger_lines(ws, start, end)
     pf = periods_frame(ws.spark, periods)
-    income = tag_periods(posted if income is None else income, pf)
-    detail = _with_ids(generate_statement(income, tag_periods(expenses, pf), md), ids)
+    detail = _with_ids(generate_statement(tag_periods(income, pf), tag_periods(expenses, pf), md), ids)
     rows = [(ids[no], no, first, last, ids.get(no - 1, previous) if no != periods[0][0] else previous) for no, first, last in periods]
     keys = _keys(ws, "statement_id", list(ids.values()))
     with ws.together():
