@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroll.llm.tables import read_table, stored
+from tallyroll.llm.tables import read_table, stored, without_copies
 
 BLOCK_BYTES = 16384
 
@@ -83,23 +83,25 @@ def name_texts(texts: DataFrame, block_bytes: int = BLOCK_BYTES, mark=F.xxhash64
 
 
 def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
+    """One row per document: doc_id, keep_id, group_size, kept, text_sha256 and copies (rows with
+    this id and text).
 
     Of equal texts the row with the largest id stays.  A null text counts as empty, and empty
     texts are equal.  Rows that repeat an id and its text are copies of each other and share
-    their marks; a null id is an id like any other, and the smallest.  Other columns are not read.
+    their marks; rows of one id with different texts are judged each by its own.  A null id is an id
+    like any other, and the smallest.  Other columns are not read.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("mark"), text.cast("binary").alias("bytes"))
     named = stored(name_texts(texts).distinct(), "text-names")
     rows = texts.groupBy("id", "mark").agg(F.count("*").alias("copies"))
-    sized = rows.join(named, _same(rows, named, "id", "mark")).select(rows["id"], "copies", "level", "name")
+    sized = rows.join(named, _same(rows, named, "id", "mark")).select(rows["id"], rows["mark"], "copies", "level", "name")
     groups = sized.groupBy("level", "name").agg(F.max("id").alias("keep_id"), F.sum("copies").alias("group_size"))
-    marked = named.join(groups, ["level", "name"])
+    marked = sized.join(groups, ["level", "name"])
     digests = texts.select("id", "mark", F.sha2("bytes", 256).alias("text_sha256"))
     return digests.join(marked, _same(digests, marked, "id", "mark")).select(
         digests["id"].alias("doc_id"), "keep_id", "group_size",
-        digests["id"].eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256",
+        digests["id"].eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", "copies",
     )
 
 
@@ -109,6 +111,9 @@ def mark_document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without exact copies, all columns kept."""
-    dropped = mark_copies(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """The documents without exact copies, all columns kept.  Rows are judged by id and text, so a
+    repeated id loses no text of its own."""
+    marks = mark_copies(docs).filter("not kept or copies > 1").select("doc_id", "kept", F.col("text_sha256").alias("mark"))
+    marks = stored(marks.distinct(), "copies")
+    mark = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return without_copies(docs, mark, marks.filter("not kept").drop("kept"), marks.filter("kept").drop("kept"))

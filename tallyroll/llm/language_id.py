@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.llm.lookup import KeyIndex
 from tallyroll.llm.spans import grouped
-from tallyroll.llm.tables import read_table
+from tallyroll.llm.tables import read_table, spare_name
 
 #: Longest context, in bytes.
 ORDER = 3
@@ -124,8 +124,8 @@ def learn_languages(labelled: DataFrame, id_column: str = "doc_id", sample_docs:
     return ContextTrees(langs, counts["lang"].map(place).to_numpy(np.int64), counts["gram"].to_numpy(np.int64).view(np.uint64), counts["count"].to_numpy())
 
 
-def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
-    """``docs`` with lang_pred and score added, from the column text alone.
+def identify(docs: DataFrame, trees: ContextTrees, lang_column: str = "lang_pred", score_column: str = "score") -> DataFrame:
+    """``docs`` with the predicted language and its score added, from the column text alone.
 
     The score is the predicted language's share of probability, given equal ones before reading.
     A null text, or one without a letter, is ``und`` with score 0, as is everything if no
@@ -141,14 +141,15 @@ def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array([kept.langs[i] for i in best], pa.string()), pa.array(score)], ["lang", "score"])
 
     if not trees.langs:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return docs.withColumns({lang_column: F.lit(UNDETERMINED), score_column: F.lit(0.0)})
     known = has_letter(F.col("text"))
     guess = predict(F.col("text"))
-    guessed = docs.withColumn("_guess", guess)
+    held = spare_name(docs, "guess")
+    guessed = docs.withColumn(held, guess)
     return guessed.withColumns({
-        "lang_pred": F.when(known, F.col("_guess.lang")).otherwise(UNDETERMINED),
-        "score": F.when(known, F.col("_guess.score")).otherwise(0.0),
-    }).drop("_guess")
+        lang_column: F.when(known, F.col(held)["lang"]).otherwise(UNDETERMINED),
+        score_column: F.when(known, F.col(held)["score"]).otherwise(0.0),
+    }).drop(held)
 
 
 def is_held_out(id_column: str = "doc_id") -> Column:
@@ -171,5 +172,6 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents whose language can be told from their text, with the columns they came
     with; the labelled ones among them teach the languages."""
     trees = learn_languages(docs)
-    guessed = identify(docs, trees)
-    return guessed.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    lang, score = spare_name(docs, "lang_pred"), spare_name(docs, "score")
+    guessed = identify(docs, trees, lang, score)
+    return guessed.filter((F.col(lang) != UNDETERMINED) & (F.col(score) >= LEAST_SCORE)).select(*docs.columns)

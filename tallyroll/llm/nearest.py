@@ -116,7 +116,7 @@ def largest_products(points: DataFrame, is_query: Column, k: int) -> DataFrame:
     query but its own id; ties go to the smaller id.
 
     ``points`` has vec_id (long) and point (an array of whole numbers as doubles).  Only rows of
-    equal length meet.  Of repeated rows each counts.  Scores beyond a long are cut to its range.
+    equal length meet.  Of repeated rows each is found, but asks only once.  Scores beyond a long are cut to its range.
     """
     rows = stored(points.select(F.col("vec_id").alias("id"), "point", F.size("point").alias("dims"), is_query.alias("is_query")), "points")
     n_shards = max(1, -(-rows.count() // SHARD_ROWS))
@@ -126,7 +126,7 @@ def largest_products(points: DataFrame, is_query: Column, k: int) -> DataFrame:
         rows.withColumn("bucket", dealt(n_shards)).groupBy("dims", "bucket").applyInPandas(_build, f"{_PACKED}, links binary, box_kind string, boxes binary"),
         "kd-trees",
     )
-    blocks = rows.filter("is_query").withColumn("bucket", dealt(n_blocks)).groupBy("dims", "bucket").applyInPandas(_pack, _PACKED)
+    blocks = rows.filter("is_query").dropDuplicates(["id", "point"]).withColumn("bucket", dealt(n_blocks)).groupBy("dims", "bucket").applyInPandas(_pack, _PACKED)
     asked = blocks.select(
         "dims", F.col("bucket").alias("block"), F.col("ids").alias("query_ids"), F.col("kind").alias("query_kind"), F.col("points").alias("queries"),
         F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("bucket"),
@@ -169,7 +169,8 @@ def whole_steps(vectors: DataFrame, steps: int = 256) -> DataFrame:
     or empty vectors and those with a null or non-finite component are left out."""
     double = F.col("embedding").cast("array<double>")
     finite = F.forall("point", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    scaled = F.transform("point", lambda x: x * float(steps) - F.pmod(x * float(steps), F.lit(1.0)))
+    # Doubles from 2 ** 52 on are whole, and may be too large for the integers that floor gives.
+    scaled = F.transform("point", lambda x: F.when(F.abs(x * float(steps)) < 2.0**52, F.floor(x * float(steps)).cast("double")).otherwise(x * float(steps)))
     return vectors.select("vec_id", double.alias("point")).filter(F.col("point").isNotNull() & (F.size("point") > 0)).filter(finite).select("vec_id", scaled.alias("point"))
 
 

@@ -31,6 +31,8 @@ for _c in range(256):
 _NOT_PLAIN = re.compile("[^\t\n\r\x20-\x7e\xa1-\xff]")
 
 GROUP_CHARS = 1 << 21
+#: Bytes of the longest piece that a hash stands for.
+LONGEST_HASHED = 32
 MAX_PIECES = 800_000
 
 
@@ -61,6 +63,7 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self.known: dict = {}
+        self.long: dict[bytes, int] = {}
         self.ids = np.zeros(1 << 16, np.int32)
         self.used = 0
         self.starts = np.zeros(1 << 14, np.int64)
@@ -119,7 +122,11 @@ class PieceEncoder:
         if not len(data):
             return self.ids[:0], np.zeros(len(texts), np.int64)
         data, starts, ends = self.cut(data, begins[:-1])
-        pieces = pa.array(span_hashes(data, starts, ends)).dictionary_encode()
+        hashes = span_hashes(data, starts, ends)
+        # Long pieces are rare but can be made to share a hash, so they are told apart by their bytes.
+        for i in np.flatnonzero(ends - starts > LONGEST_HASHED).tolist():
+            hashes[i] = self.long.setdefault(data[starts[i] : ends[i]].tobytes(), len(self.long))
+        pieces = pa.array(hashes).dictionary_encode()
         keys, at = pieces.dictionary, pieces.indices.to_numpy()
         where = np.zeros(len(keys), np.int64)
         where[at] = np.arange(len(at))

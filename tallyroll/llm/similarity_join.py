@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.llm.graph import components
 from tallyroll.llm.shingles import minhashes, shingle_hashes
 from tallyroll.llm.spans import grouped, mixed
-from tallyroll.llm.tables import read_table, stored
+from tallyroll.llm.tables import read_table, stored, without_copies
 
 THRESHOLD = 0.8
 TARGET_RECALL = 0.999
@@ -40,8 +40,8 @@ def prefix_length(threshold: float, target: float, trees: int) -> int:
 
 
 def _signatures(docs: DataFrame, trees: int, length: int) -> DataFrame:
-    """id, chars, n (shingles), print1 and print2 (equal for equal shingles) and nodes (one of
-    each tree) of rows of id and text."""
+    """id, mark, chars, n (shingles), print1 and print2 (equal for equal shingles) and nodes (one of
+    each tree) of rows of id, mark and text."""
     salt = mixed(np.arange(1, trees + 1, dtype=np.uint64))
     factors = mixed(np.arange(101, 101 + length, dtype=np.uint64)) | np.uint64(1)
 
@@ -63,7 +63,7 @@ def _signatures(docs: DataFrame, trees: int, length: int) -> DataFrame:
         counts = np.concatenate(n) if n else np.zeros(0)
         return pa.StructArray.from_arrays([pa.array(counts, pa.int32()), pa.array(prints[0]), pa.array(prints[1]), lists], ["n", "print1", "print2", "nodes"])
 
-    return docs.select("id", F.length("text").alias("chars"), sign("text").alias("s")).select("id", "chars", "s.*")
+    return docs.select("id", "mark", F.length("text").alias("chars"), sign("text").alias("s")).select("id", "mark", "chars", "s.*")
 
 
 def _compare(threshold: float):
@@ -107,64 +107,77 @@ def _compare(threshold: float):
     return compare
 
 
+def _mark(text: Column) -> Column:
+    """Tells the texts of one id apart."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def join_similar(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     threshold: float = THRESHOLD, target_recall: float = TARGET_RECALL, trees: int = TREES,
 ) -> DataFrame:
-    """One row per document: doc_id, class_id, n_links and copy_of.
+    """One row per document: doc_id, class_id, n_links, copy_of, mark (a hash of its text) and
+    class_mark (that of the document which gives its class the id).
 
     n_links counts the other documents at or above the threshold; class_id is the smallest id
     that such links lead to, over any number of steps; copy_of is the smallest id with the same
-    words.  A null or blank text has no words: it is alone in its class.  Ids are whole numbers;
-    a repeated row is a copy of its own document, a null id takes no part and is alone.  Other
-    columns are not read.
+    words.  A null or blank text has no words: it is alone in its class.  Ids are whole numbers.
+    Every row is a document of its own, also if its id is repeated; a null id takes no part and is
+    alone.  Other columns are not read.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    signed = stored(_signatures(texts, trees, prefix_length(threshold, target_recall, trees)), "signatures")
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), text.alias("text"), _mark(text).alias("mark"))
+    signed = _signatures(texts, trees, prefix_length(threshold, target_recall, trees))
+    signed = stored(signed.withColumn("row", F.monotonically_increasing_id()), "signatures")
     same = ["print1", "print2", "n"]
     worded = signed.filter("n > 0 and id is not null")
-    classes = worded.groupBy(*same).agg(F.min("id").alias("copy_of"), F.count("*").alias("copies"))
-    firsts = stored(
-        worded.join(classes, same).filter("id = copy_of").select("id", "chars", "copies", "nodes").dropDuplicates(["id"]), "first-copies"
-    )
+    # Of documents with the same words one is compared; its row number stands for all of them.
+    classes = stored(worded.groupBy(*same).agg(F.min(F.struct("id", "mark")).alias("first"), F.min("row").alias("row"), F.count("*").alias("copies")), "word-classes")
+    firsts = stored(worded.join(classes.select("row", "copies"), "row").select("row", "id", "mark", "chars", "copies", "nodes"), "first-copies")
 
-    in_nodes = firsts.select("id", F.explode("nodes").alias("node"))
-    shared = in_nodes.groupBy("node").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
-    roots = components(in_nodes.join(shared, "node").filter("id > least").select("id", "least"), "id", "least")
+    in_nodes = firsts.select("row", F.explode("nodes").alias("node"))
+    shared = in_nodes.groupBy("node").agg(F.min("row").alias("least"), F.max("row").alias("most")).filter("least < most")
+    roots = components(in_nodes.join(shared, "node").filter("row > least").select("row", "least"), "row", "least")
 
-    placed = firsts.select("id", "chars", "copies").join(roots, "id")
+    placed = firsts.drop("nodes").join(roots.withColumnRenamed("id", "row"), "row")
     blocks = placed.groupBy("root").agg(
         F.greatest(F.ceil(F.count("*") / _BLOCK_DOCS), F.ceil(F.sum("chars") / _BLOCK_CHARS), F.lit(1)).cast("int").alias("blocks")
     )
-    placed = placed.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    placed = placed.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int"))
     pairs = (
-        texts.join(placed, "id").dropDuplicates(["id"])
+        texts.join(placed, ["id", "mark"]).dropDuplicates(["id", "mark"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "block", "copies", "text")
+        .select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), F.col("row").alias("id"), "block", "copies", "text")
     )
     # Of two different blocks only the pairs across count; those within have a group of their own.
     compared = stored(pairs.groupBy("root", "low", "high").applyInArrow(_compare(threshold), "id long, links long, root long"), "compared")
-    links = compared.groupBy("id").agg(F.sum("links").alias("links"))
-    joined = components(compared, "id", "root")
-
-    found = (
-        classes.join(links, classes["copy_of"] == links["id"], "left").drop("id")
-        .join(joined, F.col("copy_of") == joined["id"], "left").drop("id")
-    )
+    links = compared.groupBy(F.col("id").alias("row")).agg(F.sum("links").alias("links"))
+    joined = components(compared, "id", "root").withColumnRenamed("id", "row")
+    linked = classes.join(joined, "row")
+    least = linked.groupBy("root").agg(F.min("first").alias("class"))
+    found = classes.join(links, "row", "left").join(linked.join(least, "root").select("row", "class"), "row", "left").drop("row")
+
+    known = F.col("id").isNotNull()
+    own = F.struct("id", "mark")
+    first = F.coalesce("class", "first", own)
     return signed.join(found, same, "left").select(
         F.col("id").alias("doc_id"),
-        F.when(F.col("id").isNotNull(), F.coalesce("root", "copy_of", "id")).alias("class_id"),
-        F.when(F.col("id").isNotNull(), F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).otherwise(0).alias("n_links"),
-        F.when(F.col("id").isNotNull(), F.coalesce("copy_of", "id")).alias("copy_of"),
+        F.when(known, first["id"]).alias("class_id"),
+        F.when(known, F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).otherwise(0).alias("n_links"),
+        F.when(known, F.coalesce("first", own)["id"]).alias("copy_of"), "mark", F.when(known, first["mark"]).alias("class_mark"),
     )
 
 
 def join_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near copies and its number of links."""
-    return join_similar(read_table(spark, folder, "documents"))
+    return join_similar(read_table(spark, folder, "documents")).drop("mark", "class_mark")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents with only the first of each class of near copies, all columns kept."""
-    dropped = join_similar(docs).filter("class_id < doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """The documents with one of each class of near copies, all columns kept: the one with the
+    smallest id.  Rows are judged by id and text, so a repeated id loses no text of its own."""
+    first = (F.col("doc_id") == F.col("class_id")) & (F.col("mark") == F.col("class_mark"))
+    linked = join_similar(docs).filter("n_links > 0").withColumn("kept", first)
+    marks = stored(linked.groupBy("doc_id", "mark", "kept").agg(F.count("*").alias("rows")), "near-copies")
+    gone, repeated = marks.filter("not kept"), marks.filter("kept and rows > 1")
+    return without_copies(docs, _mark(F.col("text")), gone.select("doc_id", "mark"), repeated.select("doc_id", "mark"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyroll.plans.workspace import checkpoint_root
 
@@ -25,3 +26,26 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def spare_name(frame: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``frame`` has no such column."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def without_copies(docs: DataFrame, mark: Column, gone: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``gone`` names, and with one row of each that ``repeated``
+    names.  Both have doc_id and mark, which together tell the texts of one id apart."""
+    name = spare_name(docs, "text_mark")
+    marked = docs.withColumn(name, mark)
+
+    def named(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        keys = keys.select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"))
+        return rows.join(keys, rows["doc_id"].eqNullSafe(keys["_id"]) & (rows[name] == keys["_mark"]), how)
+
+    left = named(marked, gone.unionByName(repeated), "left_anti")
+    once = named(marked, repeated, "left_semi").dropDuplicates(["doc_id", name])
+    return left.unionByName(once).select(*docs.columns)
