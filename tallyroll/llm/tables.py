@@ -46,6 +46,8 @@ def without_copies(docs: DataFrame, mark: Column, gone: DataFrame, repeated: Dat
         keys = keys.select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"))
         return rows.join(keys, rows["doc_id"].eqNullSafe(keys["_id"]) & (rows[name] == keys["_mark"]), how)
 
+    if repeated.isEmpty():
+        return named(marked, gone, "left_anti").select(*docs.columns)
     left = named(marked, gone.unionByName(repeated), "left_anti")
     once = named(marked, repeated, "left_semi").dropDuplicates(["doc_id", name])
     return left.unionByName(once).select(*docs.columns)
