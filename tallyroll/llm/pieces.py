@@ -59,9 +59,9 @@ class PieceEncoder:
 
     def __init__(self, cut: Callable, cut_any: Callable, encode: Callable, marks: tuple[str, ...] = (), most_pieces: int = MAX_PIECES):
         self.cut, self.cut_any, self.encode_pieces, self.marks, self.most_pieces = cut, cut_any, encode, marks, most_pieces
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.known: dict = {}
         self.long: dict[bytes, int] = {}
         self.ids = np.zeros(1 << 16, np.int32)
@@ -94,7 +94,7 @@ class PieceEncoder:
         flat, counts = [], np.zeros(len(texts), np.int64)
         for first, last in grouped([len(t) for t in texts], GROUP_CHARS):
             if len(self.known) > self.most_pieces:
-                self._forget()
+                self.forget()
             part = texts[first:last]
             plain = [self._is_plain(text) for text in part]
             if not all(plain):

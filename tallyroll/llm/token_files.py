@@ -105,8 +105,12 @@ def token_counter(tokenizer_file: str):
     counts as empty text."""
 
     @F.arrow_udf("long")
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.array(_loaded(tokenizer_file, _COUNTED_PIECES).encode([t or "" for t in texts.to_pylist()])[1], pa.int64())
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = _loaded(tokenizer_file, _COUNTED_PIECES)
+        for texts in batches:
+            yield pa.array(pieces.encode([t or "" for t in texts.to_pylist()])[1], pa.int64())
+        # The worker may go on to tasks of other jobs, which need the memory.
+        pieces.forget()
 
     return count
 
