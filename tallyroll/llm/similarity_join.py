@@ -1,10 +1,9 @@
 """Joining documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-A MinHash LSH forest proposes, exact comparison decides.  Each tree of the forest sorts the
-documents by a signature of its own, so that those with a common prefix share a node.  Starting
-from whole signatures, the prefix is shortened until pairs at the threshold share a node in at
-least one tree with the target probability.  Documents that nodes connect are then compared by
-their full shingle sets, in blocks of bounded size.  Copies are compared once.
+Banded MinHash LSH proposes, exact comparison decides.  Each band is a number of MinHash values;
+documents that agree on all values of a band share a node.  The number of values is the largest at
+which pairs at the threshold share a node with the target probability.  Documents that nodes connect
+are then compared by their full shingle sets, in blocks of bounded size.  Copies are compared once.
 """
 
 from __future__ import annotations
