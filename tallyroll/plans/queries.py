@@ -544,7 +544,7 @@ def statement_versions(spark, feeds_dir, start=None, end=None):
 
 
 def artist_statement_documents(spark, feeds_dir, start=None, end=None):
-    """Build and write one nested statement document per artist (JSON lines)."""
+    """Build and write one nested statement document per artist."""
     b = _books(spark, feeds_dir, start, end)
     docs = documents.artist_statement_documents(b.shared_detail, settle(_summary(b.shared_detail, b.previous, b.md.artists)), b.md)
     ws = Workspace.for_run(spark, feeds_dir)
