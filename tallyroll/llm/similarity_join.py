@@ -1,9 +1,11 @@
 """Joining documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-Banded MinHash LSH proposes, exact comparison decides.  Each band is a number of MinHash values;
-documents that agree on all values of a band share a node.  The number of values is the largest at
-which pairs at the threshold share a node with the target probability.  Documents that nodes connect
-are then compared by their full shingle sets, in blocks of bounded size.  Copies are compared once.
+A MinHash LSH forest proposes, exact comparison decides.  Each tree gives a document a label of eight
+MinHash values, a byte each.  The labels are stored in sorted order, so that those with a common
+prefix lie together as the node of a trie.  Documents that nodes connect are compared by their full
+shingle sets, in blocks of bounded size.  The links found show how many were missed: what one half
+of the trees finds, the other half should find too.  While too many are missed, the prefixes are
+shortened by a value and the wider nodes compared.  Copies are compared once.
 """
 
 from __future__ import annotations
@@ -21,7 +23,10 @@ from tallyroll.llm.tables import read_table, stored, without_copies
 THRESHOLD = 0.8
 TARGET_RECALL = 0.999
 TREES = 32
-LONGEST_PREFIX = 16
+#: Values in a label: one byte each of a 64-bit number, the first in the highest byte.
+LABEL = 8
+#: The chance of finding a pair at the threshold with the prefixes of the first comparison.
+FIRST_RECALL = 0.99
 
 _GROUP_CHARS = 1 << 20
 #: Documents and characters of one block; a task compares two blocks.
@@ -32,42 +37,43 @@ _COLUMNS = 1 << 14
 
 def prefix_length(threshold: float, target: float, trees: int) -> int:
     """The longest prefix that still finds pairs at the threshold with the target probability."""
-    length = LONGEST_PREFIX
+    length = LABEL
     while length > 1 and 1 - (1 - threshold**length) ** trees < target:
         length -= 1
     return length
 
 
-def _signatures(docs: DataFrame, trees: int, length: int) -> DataFrame:
-    """id, mark, chars, n (shingles), print1 and print2 (equal for equal shingles) and nodes (one of
+def _signatures(docs: DataFrame, trees: int) -> DataFrame:
+    """id, mark, chars, n (shingles), print1 and print2 (equal for equal shingles) and labels (one of
     each tree) of rows of id, mark and text."""
-    salt = mixed(np.arange(1, trees + 1, dtype=np.uint64))
-    factors = mixed(np.arange(101, 101 + length, dtype=np.uint64)) | np.uint64(1)
+    salt = mixed(np.ones(1, np.uint64))
+    factors = (mixed(np.arange(101, 101 + LABEL, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
-    @F.arrow_udf("struct<n:int,print1:long,print2:long,nodes:array<long>>")
+    @F.arrow_udf("struct<n:int,print1:long,print2:long,labels:array<long>>")
     def sign(texts: pa.Array) -> pa.Array:
-        n, prints, nodes = [], [], []
+        n, prints, labels = [np.zeros(0, np.int64)], [np.zeros((2, 0), np.uint64)], [np.zeros(0, np.int64)]
         texts = [t or "" for t in texts.to_pylist()]
         for first, last in grouped([len(t) for t in texts], _GROUP_CHARS):
             hashes, counts = shingle_hashes(texts[first:last])
             ends = np.concatenate([[0], np.cumsum(counts)])
-            sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(h)]) for h in (hashes, mixed(hashes ^ salt[0]))]
-            values = minhashes(hashes, counts, trees * length).reshape(-1, trees, length).astype(np.uint64)
+            sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(h)]) for h in (hashes, mixed(hashes ^ salt))]
+            values = minhashes(hashes, counts, trees * LABEL).reshape(-1, trees, LABEL)
             n.append(counts)
             prints.append(np.array([s[ends[1:]] - s[ends[:-1]] for s in sums]))
-            nodes.append(mixed((values * factors).sum(axis=2, dtype=np.uint64) ^ salt))
-        whole = np.concatenate(nodes).view(np.int64).ravel() if nodes else np.zeros(0, np.int64)
-        prints = np.concatenate(prints, axis=1).view(np.int64) if prints else np.zeros((2, 0), np.int64)
+            labels.append((values * factors >> np.uint32(24)).astype(np.uint8).view(">i8").astype(np.int64).ravel())
+        whole, prints = np.concatenate(labels), np.concatenate(prints, axis=1).view(np.int64)
         lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(whole) + 1, trees), pa.int32()), pa.array(whole))
-        counts = np.concatenate(n) if n else np.zeros(0)
-        return pa.StructArray.from_arrays([pa.array(counts, pa.int32()), pa.array(prints[0]), pa.array(prints[1]), lists], ["n", "print1", "print2", "nodes"])
+        return pa.StructArray.from_arrays(
+            [pa.array(np.concatenate(n), pa.int32()), pa.array(prints[0]), pa.array(prints[1]), lists], ["n", "print1", "print2", "labels"]
+        )
 
     return docs.select("id", "mark", F.length("text").alias("chars"), sign("text").alias("s")).select("id", "mark", "chars", "s.*")
 
 
-def _compare(threshold: float):
+def _compare(threshold: float, length: int):
     """For the documents of one or two blocks: how many others each is similar to, weighted by
-    their copies, and the smallest id it is connected with."""
+    their copies, and the smallest id it is connected with; also to how many of these others the
+    even trees, the odd trees and both lead by prefixes of this length."""
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
@@ -95,17 +101,54 @@ def _compare(threshold: float):
         np.fill_diagonal(similar, False)
         if table.column("low")[0] != table.column("high")[0]:
             similar &= block[:, None] != block
+        one, other = np.nonzero(similar)
+        prefixes = np.stack(table.column("labels").to_numpy()) >> 8 * (LABEL - length)
+        even, odd = np.zeros((2, len(one)), bool)
+        for tree in range(prefixes.shape[1]):
+            (odd if tree % 2 else even)[:] |= prefixes[one, tree] == prefixes[other, tree]
         root = np.arange(m)
         while True:
             least = np.minimum(root, np.where(similar, root, m).min(axis=1))
             if (least == root).all():
                 break
             root = least
-        return pa.table({"id": ids, "links": similar @ copies, "root": ids[root]})
+        by_half = {name: np.bincount(one[found], minlength=m) for name, found in (("even", even), ("odd", odd), ("both", even & odd))}
+        return pa.table({"id": ids, "links": similar @ copies, "root": ids[root], **by_half})
 
     return compare
 
 
+def _compare_nodes(texts: DataFrame, firsts: DataFrame, forest: DataFrame, threshold: float, length: int) -> DataFrame:
+    """Compare the documents that prefixes of this length connect: one row per document and pair of
+    blocks, as ``_compare`` returns them."""
+    in_nodes = forest.select("row", "tree", F.shiftright("label", 8 * (LABEL - length)).alias("prefix"))
+    nodes = in_nodes.groupBy("tree", "prefix").agg(F.min("row").alias("least"), F.max("row").alias("most")).filter("least < most")
+    roots = components(in_nodes.join(nodes, ["tree", "prefix"]).filter("row > least").select("row", "least"), "row", "least")
+
+    placed = firsts.join(roots.withColumnRenamed("id", "row"), "row")
+    blocks = placed.groupBy("root").agg(
+        F.greatest(F.ceil(F.count("*") / _BLOCK_DOCS), F.ceil(F.sum("chars") / _BLOCK_CHARS), F.lit(1)).cast("int").alias("blocks")
+    )
+    placed = placed.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int"))
+    pairs = (
+        texts.join(placed, ["id", "mark"]).dropDuplicates(["id", "mark"])
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(
+            "root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+            F.col("row").alias("id"), "block", "copies", "labels", "text",
+        )
+    )
+    # Of two different blocks only the pairs across count; those within have a group of their own.
+    found = "id long, links long, root long, even long, odd long, both long"
+    return stored(pairs.groupBy("root", "low", "high").applyInArrow(_compare(threshold, length), found), "compared")
+
+
+def share_found(even: int, odd: int, both: int) -> float:
+    """The share of all links that the forest finds, told from those that its halves find: a half
+    misses as large a share of all links as of those of the other half."""
+    return 1 - (1 - both / odd) * (1 - both / even) if even and odd else float(not (even or odd))
+
+
 def _mark(text: Column) -> Column:
     """Tells the texts of one id apart."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
@@ -122,34 +165,25 @@ def join_similar(
     that such links lead to, over any number of steps; copy_of is the smallest id with the same
     words.  A null or blank text has no words: it is alone in its class.  Ids are whole numbers.
     Every row is a document of its own, also if its id is repeated; a null id takes no part and is
-    alone.  Other columns are not read.
+    alone.  Other columns are not read.  ``trees`` is 2 or more.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     texts = docs.select(F.col(id_column).cast("long").alias("id"), text.alias("text"), _mark(text).alias("mark"))
-    signed = _signatures(texts, trees, prefix_length(threshold, target_recall, trees))
+    signed = _signatures(texts, trees)
     signed = stored(signed.withColumn("row", F.monotonically_increasing_id()), "signatures")
     same = ["print1", "print2", "n"]
     worded = signed.filter("n > 0 and id is not null")
     # Of documents with the same words one is compared; its row number stands for all of them.
     classes = stored(worded.groupBy(*same).agg(F.min(F.struct("id", "mark")).alias("first"), F.min("row").alias("row"), F.count("*").alias("copies")), "word-classes")
-    firsts = stored(worded.join(classes.select("row", "copies"), "row").select("row", "id", "mark", "chars", "copies", "nodes"), "first-copies")
-
-    in_nodes = firsts.select("row", F.explode("nodes").alias("node"))
-    shared = in_nodes.groupBy("node").agg(F.min("row").alias("least"), F.max("row").alias("most")).filter("least < most")
-    roots = components(in_nodes.join(shared, "node").filter("row > least").select("row", "least"), "row", "least")
+    firsts = stored(worded.join(classes.select("row", "copies"), "row").select("row", "id", "mark", "chars", "copies", "labels"), "first-copies")
 
-    placed = firsts.drop("nodes").join(roots.withColumnRenamed("id", "row"), "row")
-    blocks = placed.groupBy("root").agg(
-        F.greatest(F.ceil(F.count("*") / _BLOCK_DOCS), F.ceil(F.sum("chars") / _BLOCK_CHARS), F.lit(1)).cast("int").alias("blocks")
-    )
-    placed = placed.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int"))
-    pairs = (
-        texts.join(placed, ["id", "mark"]).dropDuplicates(["id", "mark"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), F.col("row").alias("id"), "block", "copies", "text")
-    )
-    # Of two different blocks only the pairs across count; those within have a group of their own.
-    compared = stored(pairs.groupBy("root", "low", "high").applyInArrow(_compare(threshold), "id long, links long, root long"), "compared")
+    forest = firsts.select("row", F.posexplode("labels").alias("tree", "label"))
+    forest = stored(forest.orderBy("tree", "label", "row"), "forest")
+    length = prefix_length(threshold, FIRST_RECALL, trees)
+    compared = _compare_nodes(texts, firsts, forest, threshold, length)
+    while length > 1 and share_found(*(n or 0 for n in compared.agg(F.sum("even"), F.sum("odd"), F.sum("both")).first())) < target_recall:
+        length -= 1
+        compared = _compare_nodes(texts, firsts, forest, threshold, length)
     links = compared.groupBy(F.col("id").alias("row")).agg(F.sum("links").alias("links"))
     joined = components(compared, "id", "root").withColumnRenamed("id", "row")
     linked = classes.join(joined, "row")

@@ -270,3 +270,23 @@ def test_empty_tables(spark):
         language_id.keep_identified(none), packing.pack(none, F.length("text")),
     ):
         assert result.count() == 0
+
+
+def test_forest_finds_links_at_the_threshold(spark):
+    """Pairs just above the threshold are the hardest to find."""
+    rng = random.Random(21)
+    made = []
+    for _ in range(300):
+        base = words(rng, 100)
+        made += [" ".join(base), " ".join(base[:30] + ["other"] + base[31:70] + ["another"] + base[71:])]
+    near = {i for i in range(0, 600, 2) if jaccard(made[i], made[i + 1]) >= 0.8}
+    assert len(near) > 250
+    found = {r.doc_id: r for r in similarity_join.join_similar(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).collect()}
+    assert sum(found[i + 1].class_id == i for i in near) >= 0.99 * len(near)
+    assert sum(r.n_links for r in found.values()) <= 2 * len(near)
+
+
+def test_halves_of_the_forest_tell_what_is_missed():
+    assert similarity_join.share_found(0, 0, 0) == 1
+    assert similarity_join.share_found(3, 0, 0) == 0
+    assert similarity_join.share_found(90, 80, 72) == pytest.approx(0.98)
