@@ -99,10 +99,12 @@ def patch_rows(rows: DataFrame, patches: DataFrame, key: str, fields: list[str])
     """Overwrite ``fields`` of the rows named by ``key`` with the patch values.
 
     A patch row sets every listed field it holds a non-NULL value for; other fields and rows
-    are unchanged.  Several patches of one row all apply; where they set the same field, the
-    greatest value is taken.
+    are unchanged.  Several patches of one row all apply; where they set the same field, the one with
+    the highest ``patch_no`` wins, and without such numbers the greatest value.
     """
-    p = patches.groupBy(F.col(key).alias("_pkey")).agg(*[F.max(f).alias(f"_p_{f}") for f in fields])
+    number = F.col("patch_no") if "patch_no" in patches.columns else F.lit(0)
+    last = [F.max(F.when(F.col(f).isNotNull(), F.struct(number.alias("no"), F.col(f).alias("value"))))["value"].alias(f"_p_{f}") for f in fields]
+    p = patches.groupBy(F.col(key).alias("_pkey")).agg(*last)
     out = rows.join(p, rows[key] == p["_pkey"], "left")
     for f in fields:
         out = out.withColumn(f, F.coalesce(F.col(f"_p_{f}").cast(rows.schema[f].dataType), F.col(f)))

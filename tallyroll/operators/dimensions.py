@@ -23,11 +23,12 @@ def register_artists(catalog_feed: DataFrame, track_feed: DataFrame) -> DataFram
     names = catalog_feed.select(F.col("catalog_artist").alias("name")).unionByName(
         track_feed.select(F.col("track_artist").alias("name"))
     )
-    return (
-        names.where(F.col("name").isNotNull())
-        .select(clean_artist_name(F.col("name")).alias("artist_name"))
-        .distinct()
-    )
+    return artist_names(names, "name")
+
+
+def artist_names(sheet: DataFrame, column: str) -> DataFrame:
+    """The cleaned, title-cased artist names in one column of a sheet, once; NULL is skipped."""
+    return sheet.where(F.col(column).isNotNull()).select(clean_artist_name(F.col(column)).alias("artist_name")).distinct()
 
 
 def append_new_artists(registered: DataFrame, candidates: DataFrame) -> DataFrame:

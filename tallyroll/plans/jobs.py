@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyroll.functions.money import AMOUNT, CENTS
 from tallyroll.operators import corrections, review
 from tallyroll.operators.allocation import tag_periods
-from tallyroll.operators.dimensions import TRACK_KEY, MasterData
+from tallyroll.operators.dimensions import TRACK_KEY, MasterData, append_new_artists
 from tallyroll.operators.fees import order_totals, physical_sums
 from tallyroll.operators.matching import match_staged_sales
 from tallyroll.operators.posting import charge_fees_again, post_expenses, post_income, register_imports
@@ -32,7 +32,7 @@ from tallyroll.plans.books import Books, union_all
 from tallyroll.plans.workspace import Workspace, among
 from tallyroll.sources.csv import LAYOUTS
 from tallyroll.sources.expenses import conform_expenses
-from tallyroll.sources.sales import QUARANTINE_COLUMNS, SALES_LAYOUTS, is_readable
+from tallyroll.sources.sales import LINE_ID, QUARANTINE_COLUMNS, SALES_LAYOUTS, is_readable
 from tallyroll.sources.schemas import (
     EXPENSE_LEDGER,
     IMPORT_REGISTRY,
@@ -88,6 +88,13 @@ def master_data(ws: Workspace, loaded: MasterData) -> MasterData:
     return MasterData.of_tables(**{name: getattr(loaded, name) for name in MasterData.TABLES if name not in kept}, **kept)
 
 
+def add_artists(ws: Workspace, names: DataFrame) -> DataFrame:
+    """Register the ``names`` (artist_name) that are not registered yet and return the whole list.
+    Only the new ones are written."""
+    new = append_new_artists(ws.read("artists", names.schema), names)
+    return ws.merge("artists", new, names.limit(0))
+
+
 def edit_tracks(ws: Workspace, md: MasterData, edits: DataFrame) -> DataFrame:
     """Apply edits to the recordings and their links to releases, as later postings and statements
     read them; returns every recording with ``edited`` and its ``catalogs``."""
@@ -188,7 +195,7 @@ def stage_expense_sheets(ws: Workspace, sheets: DataFrame) -> DataFrame:
 
 
 def staged_sales(ws: Workspace, marks: list[str] = ()) -> DataFrame:
-    """The staged lines, with the boolean columns ``marks`` if they were stored with some."""
+    """The staged lines, with the columns ``marks`` (booleans and line_id) if they were stored with some."""
     table = ws.read("staged_sales", _with_marks(STAGED_TABLE, marks))
     return table.where(F.coalesce("readable", F.lit(True))).select(*STAGED_SALES.fieldNames(), *marks)
 
@@ -236,7 +243,7 @@ def report_marked(ws: Workspace, name: str, rows: DataFrame, mark: str) -> None:
 
 
 def _with_marks(schema: StructType, marks: list[str]) -> StructType:
-    return StructType(list(schema.fields) + [StructField(m, BooleanType()) for m in marks])
+    return StructType(list(schema.fields) + [StructField(m, StringType() if m == LINE_ID else BooleanType()) for m in marks])
 
 
 def correct_staged_sales(ws: Workspace, md: MasterData, upc_rules: list[dict], isrc_rules: list[dict]) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.operators import allocation, corrections, documents, reports, review
-from tallyroll.operators.dimensions import MasterData, append_new_artists, key_violations
+from tallyroll.operators.dimensions import MasterData, artist_names, key_violations
 from tallyroll.operators.fees import allocate_order_fees as _allocate_order_fees
 from tallyroll.operators.fees import fee_settings_known
 from tallyroll.operators.posting import distributor_list, pending_imports as _pending_imports
@@ -52,12 +52,11 @@ def _checked(recon: DataFrame, what: str) -> None:
 # Master data -------------------------------------------------------------------------------
 
 def register_artists(spark, feeds_dir):
-    """The artist list from catalog and track sheets; only new names are appended."""
-    b = _books(spark, feeds_dir)
+    """The artist list: the names of the catalog sheet, then those that only the track sheet has."""
+    feeds = _books(spark, feeds_dir).feeds
     ws = Workspace.for_run(spark, feeds_dir)
-    current = ws.read("artists", b.md.artists.schema)
-    new = append_new_artists(current, b.md.artists)
-    return ws.replace("artists", current.unionByName(new))
+    jobs.add_artists(ws, artist_names(feeds.catalog_feed, "catalog_artist"))
+    return jobs.add_artists(ws, artist_names(feeds.track_feed, "track_artist"))
 
 
 def load_catalogs(spark, feeds_dir):
@@ -617,30 +616,33 @@ PATCHABLE_SALES_FIELDS = ["upc_id", "isrc_id", "amount", "version_number"]
 PATCHABLE_EXPENSE_FIELDS = ["artist_name", "expense_type", "catalog_number"]
 
 
-def patch_staged_lines(spark, feeds_dir, patches: DataFrame) -> DataFrame:
-    """Overwrite UPC, ISRC, amount or SKU of single staged lines named by ``line_id``.
+def _patched(lines: DataFrame, patches: DataFrame, patchable: list[str]) -> DataFrame:
+    """Apply ``patches`` by ``line_id``; ``patched`` marks the lines that they name."""
+    named = patches.select("line_id").distinct().withColumn("patched", F.lit(True))
+    out = corrections.patch_rows(lines, patches, "line_id", [f for f in patchable if f in patches.columns])
+    return out.join(named, "line_id", "left").withColumn("patched", F.coalesce("patched", F.lit(False)))
+
+
+def patch_staged_lines(spark, feeds_dir, patches: DataFrame, ws: Workspace | None = None) -> DataFrame:
+    """Overwrite UPC, ISRC, amount or SKU of single staged lines named by ``line_id`` and rewrite the
+    staged table of ``ws`` (a fresh one by default), from which lines are matched and posted.
     Returns every staged line with ``line_id`` and ``patched``."""
     b = _books(spark, feeds_dir)
-    staged = jobs.union_all([b.staged_with_ids(layout) for layout in jobs.SALES_LAYOUTS])
-    ids = patches.select(F.col("line_id").alias("_pid")).distinct().withColumn("patched", F.lit(True))
-    fields = [f for f in PATCHABLE_SALES_FIELDS if f in patches.columns]
-    out = corrections.patch_rows(staged, patches, "line_id", fields)
-    out = out.join(ids, out["line_id"] == ids["_pid"], "left").drop("_pid")
-    return out.withColumn("patched", F.coalesce("patched", F.lit(False)))
+    ws = ws or Workspace.for_run(spark, feeds_dir)
+    _checked(jobs.stage_sales(ws, b), "staging sales")
+    lines = jobs.union_all([b.staged_with_ids(layout) for layout in jobs.SALES_LAYOUTS])
+    return jobs.rewrite_staged_sales(ws, _patched(lines, patches, PATCHABLE_SALES_FIELDS), ["line_id", "patched"])
 
 
-def patch_staged_expenses(spark, feeds_dir, patches: DataFrame) -> DataFrame:
-    """Overwrite artist, type or catalog of single staged expenses named by ``line_id``."""
+def patch_staged_expenses(spark, feeds_dir, patches: DataFrame, ws: Workspace | None = None) -> DataFrame:
+    """Overwrite artist, type or catalog of single staged expenses named by ``line_id`` and rewrite
+    the staged table of ``ws`` (a fresh one by default), from which expenses are posted."""
     from tallyroll.sources.expenses import conform_expenses
     from tallyroll.sources.sales import with_line_ids
 
-    b = _books(spark, feeds_dir)
-    staged = conform_expenses(with_line_ids(b.feeds.expense_feed))
-    ids = patches.select(F.col("line_id").alias("_pid")).distinct().withColumn("patched", F.lit(True))
-    fields = [f for f in PATCHABLE_EXPENSE_FIELDS if f in patches.columns]
-    out = corrections.patch_rows(staged, patches, "line_id", fields)
-    out = out.join(ids, out["line_id"] == ids["_pid"], "left").drop("_pid")
-    return out.withColumn("patched", F.coalesce("patched", F.lit(False)))
+    ws = ws or Workspace.for_run(spark, feeds_dir)
+    lines = conform_expenses(with_line_ids(_books(spark, feeds_dir).feeds.expense_feed))
+    return jobs.rewrite_staged_expenses(ws, _patched(lines, patches, PATCHABLE_EXPENSE_FIELDS), ["line_id", "patched"])
 
 
 def discard_pending_imports(spark, feeds_dir, imports: DataFrame) -> DataFrame:

@@ -162,3 +162,34 @@ def test_expense_files_are_discarded_and_retracted(spark):
     for job in (queries.discard_pending_expenses, queries.retract_expense_imports):
         rows = job(spark, feeds, [*gone, "unknown"]).groupBy("statement").count().collect()
         assert {r.statement: r["count"] for r in rows} == left
+
+
+def test_the_last_patch_of_a_field_wins(spark):
+    rows = spark.createDataFrame([("r1", D("1.00"))], "id string, amount decimal(18,2)")
+    patches = spark.createDataFrame([("r1", D("9.00"), 1), ("r1", D("5.00"), 2), ("r1", None, 3)], "id string, amount decimal(18,2), patch_no int")
+    assert [tuple(r) for r in corrections.patch_rows(rows, patches, "id", ["amount"]).collect()] == [("r1", D("5.00"))]
+
+
+def test_only_new_artists_are_registered(spark, tmp_path):
+    ws = Workspace(spark, str(tmp_path))
+    names = lambda *given: spark.createDataFrame([(n,) for n in given], "artist_name string")
+    held = lambda rows: sorted(r.artist_name for r in rows.collect())
+    assert held(jobs.add_artists(ws, names("Ann", "Bo"))) == ["Ann", "Bo"]
+    assert held(jobs.add_artists(ws, names("Bo", "Cy"))) == ["Ann", "Bo", "Cy"]
+    assert held(jobs.add_artists(ws, names("Ann"))) == ["Ann", "Bo", "Cy"]
+
+
+def test_patched_lines_are_posted_as_patched(spark, tmp_path):
+    from tallyroll.plans import queries
+    from tallyroll.plans.books import Books
+    from tests.conftest import data_dir
+
+    feeds = data_dir("sf0.001")
+    b, ws = Books(spark, feeds), Workspace(spark, str(tmp_path))
+    line = b.staged_with_ids("master").where("amount is not null").orderBy("line_id").first()
+    patches = spark.createDataFrame([(line.line_id, D("123456.00"))], "line_id string, amount decimal(18,2)")
+    stored = queries.patch_staged_lines(spark, feeds, patches, ws)
+    assert [(r.line_id, r.amount) for r in stored.where("patched").collect()] == [(line.line_id, D("123456"))]
+    ledger = jobs.post_staged_income(ws, b.md, b.feeds.fee_settings, match=True)
+    found = ledger.where(F.col("amount") == 123456).collect()
+    assert [(r.distributor, r.statement, r.date) for r in found] == [("master", line.statement, line.date)]
