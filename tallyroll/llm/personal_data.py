@@ -306,11 +306,11 @@ def _count(spans: Column, kind: str) -> Column:
 
 
 def find_in_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every document: counts by kind, the spans, and a digest of those that
-    the fixed rules find."""
+    """Personal data in every document: counts by kind and a digest of what the fixed rules find,
+    and all spans, those that the model adds included."""
     found = find_personal_data(read_table(spark, folder, "documents"))
-    counts = [_count(F.col("spans"), kind).alias(f"n_{kind}") for kind in KINDS]
     plain = F.filter("spans", lambda s: s["plain"])
+    counts = [_count(plain, kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 

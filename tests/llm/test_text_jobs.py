@@ -187,6 +187,17 @@ def test_segment_model_finds_other_styles(spark):
     assert "<EMAIL>" in masked[0] and "<PHONE>" in masked[0]
 
 
+def test_counts_are_of_what_the_fixed_rules_find(spark, tmp_path):
+    # Invented numbers, made up for this test.
+    rng = random.Random(4)
+    made = [f"call +1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}, order {rng.randint(10**8, 10**9)}" for _ in range(60)]
+    made += ["ask (212) 555-0187 today"]
+    spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in personal_data.find_in_documents(spark, str(tmp_path)).collect()}
+    assert rows[0].n_phone == 1
+    assert (rows[60].n_phone, rows[60].base_sha256, rows[60].spans) == (0, hashlib.sha256(b"").hexdigest(), "phone:4:18")
+
+
 def test_written_out_addresses_are_found_whole(spark):
     # Invented addresses, made up for this test.
     rng = random.Random(6)
