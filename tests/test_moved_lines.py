@@ -36,5 +36,14 @@ def staged(spark):
     return spark.createDataFrame([staged_row(distributor="shopify", statement="f", order_id="o1", city="Oslo")], STAGED_SALES)
 
 
+def test_posting_moves_lines_for_their_keys_and_their_order_only(books, staged):
+    totals = order_totals(physical_sums(staged))
+    assert shuffles_of_lines(post_income(staged, books.md, books.feeds.fee_settings, totals=totals, match=True)) == 2
+
+
+def test_matching_moves_lines_once(books, staged):
+    assert shuffles_of_lines(match_staged_sales(staged, books.md)) == 1
+
+
 def test_discarding_imports_moves_no_line(spark, books, staged):
     assert shuffles_of_lines(discard_imports(staged, imports_frame(spark, [("sddigital", "a.csv")]))) == 0
