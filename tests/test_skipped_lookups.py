@@ -2,9 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from tallyroll.operators.allocation import allocate_income
 from tallyroll.operators.matching import match_staged_sales
 from tallyroll.plans.books import Books
-from tallyroll.sources.schemas import STAGED_SALES
+from tallyroll.sources.schemas import INCOME_LEDGER, STAGED_SALES
 from tests.conftest import data_dir
 
 
@@ -23,3 +24,11 @@ def test_titles_are_looked_up_only_for_lines_with_one(spark):
     assert "title_key" not in _plan(match_staged_sales(untitled, md))
     assert "title_key" in _plan(match_staged_sales(titled, md))
     assert match_staged_sales(untitled.unionByName(titled), md).count() == 2
+
+
+def test_stored_track_income_is_not_joined_to_the_artists_of_releases(spark):
+    md = Books(spark, data_dir("sf0.001")).md
+    line = _one_line(spark, INCOME_LEDGER, type="track", medium="digital", isrc="i", track_artist="A", label_net=2)
+    shared = allocate_income(line.withColumn("period_no", F.lit(1)), md, stored=True)
+    assert "_target" not in _plan(shared)
+    assert [(r.artist_name, r.artist_net) for r in shared.collect()] == [("A", 2)]
