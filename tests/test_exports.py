@@ -12,6 +12,8 @@ from tests.conftest import data_dir
 
 def test_one_csv_per_artist_in_date_order(spark):
     lines = q.export_artist_lines(spark, data_dir("sf0.001"))
+    # The returned rows are those stored for the files, not computed a second time.
+    assert all("/exported_lines/" in path for path in lines.inputFiles())
     root = checkpoint_root(spark)
     folders = sorted(glob.glob(f"{root}/tallyroll/*/run-*/artist_exports/v*"), key=os.path.getmtime)
     latest = folders[-1]
