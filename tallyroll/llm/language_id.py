@@ -28,6 +28,8 @@ SAMPLE_DOCS = 400
 UNDETERMINED = "und"
 
 _GROUP_BYTES = 1 << 20
+#: Bytes that are scored at once: each takes some hundred bytes of memory meanwhile.
+_SCORED_BYTES = 1 << 17
 _LEAD = b"\n" * ORDER
 
 
@@ -94,10 +96,10 @@ class ContextTrees:
     def code_lengths(self, texts: list[str]) -> np.ndarray:
         """Bits of each text under each language."""
         lengths = np.zeros((len(texts), len(self.langs)))
-        for first, last in grouped([len(t) for t in texts], _GROUP_BYTES):
+        for first, last in grouped([len(t) for t in texts], _SCORED_BYTES):
             grams, begins = _grams(texts[first:last])
-            for at in range(0, len(grams), _GROUP_BYTES):
-                bits = self._bits(grams[at : at + _GROUP_BYTES], ORDER)
+            for at in range(0, len(grams), _SCORED_BYTES):
+                bits = self._bits(grams[at : at + _SCORED_BYTES], ORDER)
                 total = np.vstack([np.zeros((1, bits.shape[1])), np.cumsum(bits, axis=0, dtype=np.float64)])
                 cuts = np.clip(np.append(begins, len(grams)) - at, 0, len(bits))
                 lengths[first:last] += np.diff(total[cuts], axis=0)

@@ -19,7 +19,7 @@ class KeyIndex:
         self.layers = []
         left = np.arange(len(keys))
         while len(left):
-            bits = max(4, int(len(left) * 4).bit_length())
+            bits = max(4, int(len(left) * 2).bit_length())
             factor = _MULTIPLIERS[len(self.layers) % len(_MULTIPLIERS)]
             shift = np.uint64(64 - bits)
             at = (keys[left] * factor) >> shift

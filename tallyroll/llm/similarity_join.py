@@ -28,11 +28,11 @@ LABEL = 8
 #: The chance of finding a pair at the threshold with the prefixes of the first comparison.
 FIRST_RECALL = 0.99
 
-_GROUP_CHARS = 1 << 20
+_GROUP_CHARS = 1 << 17
 #: Documents and characters of one block; a task compares two blocks.
 _BLOCK_DOCS = 512
 _BLOCK_CHARS = 1 << 24
-_COLUMNS = 1 << 14
+_COLUMNS = 1 << 12
 
 
 def prefix_length(threshold: float, target: float, trees: int) -> int:
