@@ -17,12 +17,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.llm.huffman import Codebook, code_lengths
 from tallyroll.llm.pieces import CLASS_OF, LETTER, MAX_PIECES, OTHER, SPACE, PieceEncoder, endings
+from tallyroll.llm.spans import grouped
 from tallyroll.llm.tables import read_table, scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -32,6 +34,8 @@ ROW_IDS = 1 << 18
 _LINE_PIECES = 256
 #: Pieces remembered where ids are only counted, beside other work in the same process.
 _COUNTED_PIECES = 150_000
+#: Bytes of text whose ids are counted at once: each takes some fifty bytes of memory meanwhile.
+_COUNTED_BYTES = 1 << 19
 
 _LOWER = np.array([ord(chr(c).lower()) if ord(chr(c).lower()) < 256 else c for c in range(256)], np.uint8)
 
@@ -108,7 +112,10 @@ def token_counter(tokenizer_file: str):
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _loaded(tokenizer_file, _COUNTED_PIECES)
         for texts in batches:
-            yield pa.array(pieces.encode([t or "" for t in texts.to_pylist()])[1], pa.int64())
+            counts = [np.zeros(0, np.int64)]
+            for first, last in grouped(pc.binary_length(texts).fill_null(0).to_pylist(), _COUNTED_BYTES):
+                counts.append(pieces.encode([t or "" for t in texts[first:last].to_pylist()])[1])
+            yield pa.array(np.concatenate(counts), pa.int64())
         # The worker may go on to tasks of other jobs, which need the memory.
         pieces.forget()
 

@@ -1,10 +1,12 @@
-"""Scoring many texts at once takes no more memory than scoring a few."""
+"""Scoring or counting many texts at once takes no more memory than doing so with a few."""
 
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from tallyroll.llm.language_id import ContextTrees
+from tallyroll.llm.token_files import read_tokenizer, token_counter
 
 
 def test_code_lengths_take_bounded_memory():
@@ -16,3 +18,16 @@ def test_code_lengths_take_bounded_memory():
     tracemalloc.stop()
     assert np.ptp(lengths, axis=0).max() < 1e-6
     assert peak < 30_000_000
+
+
+def test_token_counts_take_bounded_memory(spark):
+    count = token_counter(read_tokenizer()).func
+    batch = pa.array([None, *["plain words " * 100] * 5000, ""])
+    next(count(iter([batch[:1]])))
+    tracemalloc.start()
+    (counts,) = count(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts[0].as_py() == counts[-1].as_py() == 0
+    assert len(set(counts[1:-1].to_pylist())) == 1 and len(counts) == len(batch)
+    assert peak < 60_000_000
