@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.llm.lookup import KeyIndex
-from tallyroll.llm.spans import grouped
+from tallyroll.llm.spans import grouped, text_parts
 from tallyroll.llm.tables import read_table, spare_name
 
 #: Longest context, in bytes.
@@ -137,7 +137,8 @@ def identify(docs: DataFrame, trees: ContextTrees, lang_column: str = "lang_pred
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(texts: pa.Array) -> pa.Array:
-        lengths = kept.code_lengths([t or "" for t in texts.to_pylist()])
+        parts = [kept.code_lengths([t or "" for t in part]) for part in text_parts(texts)]
+        lengths = np.concatenate([np.zeros((0, len(kept.langs))), *parts])
         best = lengths.argmin(axis=1)
         score = 1 / np.exp2(np.maximum(lengths.min(axis=1, keepdims=True) - lengths, -1000)).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array([kept.langs[i] for i in best], pa.string()), pa.array(score)], ["lang", "score"])

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyroll.llm.spans import text_parts
 from tallyroll.llm.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -319,16 +320,16 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     n_chars counted anew; of overlapping spans the first is named."""
     model = learn_segments(docs)
 
+    def masked(text: str | None) -> str | None:
+        parts, end = [], 0
+        for kind, start, stop, _ in all_spans(text or "", model):
+            if start >= end:
+                parts += [text[end:start], f"<{kind.upper()}>"]
+            end = max(end, stop)
+        return "".join(parts) + text[end:] if parts else text
+
     @F.arrow_udf("string")
     def mask(texts: pa.Array) -> pa.Array:
-        masked = []
-        for text in texts.to_pylist():
-            parts, end = [], 0
-            for kind, start, stop, _ in all_spans(text or "", model):
-                if start >= end:
-                    parts += [text[end:start], f"<{kind.upper()}>"]
-                end = max(end, stop)
-            masked.append("".join(parts) + text[end:] if parts else text)
-        return pa.array(masked, pa.string())
+        return pa.concat_arrays([pa.array([], pa.string()), *(pa.array(map(masked, part), pa.string()) for part in text_parts(texts))])
 
     return docs.withColumn("text", mask("text")).withColumn("n_chars", F.length("text").cast("long"))

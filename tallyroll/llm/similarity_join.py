@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.llm.graph import components
 from tallyroll.llm.shingles import minhashes, shingle_hashes
-from tallyroll.llm.spans import grouped, mixed
+from tallyroll.llm.spans import mixed, text_parts
 from tallyroll.llm.tables import read_table, stored, without_copies
 
 THRESHOLD = 0.8
@@ -28,7 +28,7 @@ LABEL = 8
 #: The chance of finding a pair at the threshold with the prefixes of the first comparison.
 FIRST_RECALL = 0.99
 
-_GROUP_CHARS = 1 << 17
+_GROUP_BYTES = 1 << 17
 #: Documents and characters of one block; a task compares two blocks.
 _BLOCK_DOCS = 512
 _BLOCK_CHARS = 1 << 24
@@ -52,9 +52,8 @@ def _signatures(docs: DataFrame, trees: int) -> DataFrame:
     @F.arrow_udf("struct<n:int,print1:long,print2:long,labels:array<long>>")
     def sign(texts: pa.Array) -> pa.Array:
         n, prints, labels = [np.zeros(0, np.int64)], [np.zeros((2, 0), np.uint64)], [np.zeros(0, np.int64)]
-        texts = [t or "" for t in texts.to_pylist()]
-        for first, last in grouped([len(t) for t in texts], _GROUP_CHARS):
-            hashes, counts = shingle_hashes(texts[first:last])
+        for part in text_parts(texts, _GROUP_BYTES):
+            hashes, counts = shingle_hashes([t or "" for t in part])
             ends = np.concatenate([[0], np.cumsum(counts)])
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(h)]) for h in (hashes, mixed(hashes ^ salt))]
             values = minhashes(hashes, counts, trees * LABEL).reshape(-1, trees, LABEL)

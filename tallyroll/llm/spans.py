@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _random = np.random.default_rng(7)
 _OF_BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * 2 + 1
@@ -54,3 +58,10 @@ def grouped(sizes, limit: int):
         total += size
     if first < len(sizes):
         yield first, len(sizes)
+
+
+def text_parts(texts: pa.Array, limit: int = 1 << 19) -> Iterator[list[str | None]]:
+    """The texts of a batch in lists of about ``limit`` bytes, so that few of them exist as Python
+    strings at a time."""
+    for first, last in grouped(pc.binary_length(texts).fill_null(0).to_pylist(), limit):
+        yield texts[first:last].to_pylist()

@@ -17,14 +17,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.llm.huffman import Codebook, code_lengths
 from tallyroll.llm.pieces import CLASS_OF, LETTER, MAX_PIECES, OTHER, SPACE, PieceEncoder, endings
-from tallyroll.llm.spans import grouped
+from tallyroll.llm.spans import text_parts
 from tallyroll.llm.tables import read_table, scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -113,8 +112,8 @@ def token_counter(tokenizer_file: str):
         pieces = _loaded(tokenizer_file, _COUNTED_PIECES)
         for texts in batches:
             counts = [np.zeros(0, np.int64)]
-            for first, last in grouped(pc.binary_length(texts).fill_null(0).to_pylist(), _COUNTED_BYTES):
-                counts.append(pieces.encode([t or "" for t in texts[first:last].to_pylist()])[1])
+            for part in text_parts(texts, _COUNTED_BYTES):
+                counts.append(pieces.encode([t or "" for t in part])[1])
             yield pa.array(np.concatenate(counts), pa.int64())
         # The worker may go on to tasks of other jobs, which need the memory.
         pieces.forget()
