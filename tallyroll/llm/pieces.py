@@ -62,38 +62,50 @@ class PieceEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict = {}
+        self.count = 0
+        self.texts: dict[str, int] = {}
         self.long: dict[bytes, int] = {}
+        # Hashes of pieces in order, and the place of each: far smaller than a dictionary.
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids = np.zeros(1 << 16, np.int32)
         self.used = 0
         self.starts = np.zeros(1 << 14, np.int64)
         self.lengths = np.zeros(1 << 14, np.int64)
 
-    def _learn(self, keys: list, pieces: list[str]) -> None:
+    def _learn(self, pieces: list[str]) -> np.ndarray:
+        """Encode new pieces and return their places."""
         ids, lengths = self.encode_pieces(pieces)
-        first, end = len(self.known), self.used + len(ids)
+        first, last, end = self.count, self.count + len(pieces), self.used + len(ids)
         while end > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while first + len(keys) > len(self.starts):
+        while last > len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
             self.lengths = np.concatenate([self.lengths, np.zeros_like(self.lengths)])
         self.ids[self.used : end] = ids
-        self.lengths[first : first + len(keys)] = lengths
-        self.starts[first : first + len(keys)] = self.used + np.cumsum(lengths) - lengths
-        self.used = end
-        self.known.update(zip(keys, range(first, first + len(keys))))
-
-    def _places(self, keys: list, piece_of: Callable) -> np.ndarray:
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
-            self._learn([keys[i] for i in new], [piece_of(i) for i in new])
-        return np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
+        self.lengths[first:last] = lengths
+        self.starts[first:last] = self.used + np.cumsum(lengths) - lengths
+        self.used, self.count = end, last
+        return np.arange(first, last)
+
+    def _places_of_hashes(self, hashes: np.ndarray, pieces_at: Callable) -> np.ndarray:
+        """The places of pieces by their distinct hashes; ``pieces_at`` gives the pieces of some."""
+        near = np.searchsorted(self.hashes, hashes)
+        known = near < len(self.hashes)
+        known[known] = self.hashes[near[known]] == hashes[known]
+        new = np.flatnonzero(~known)
+        if len(new):
+            new = new[np.argsort(hashes[new])]
+            places = self._learn(pieces_at(new))
+            self.hashes = np.insert(self.hashes, near[new], hashes[new])
+            self.places = np.insert(self.places, near[new], places)
+            near = np.searchsorted(self.hashes, hashes)
+        return self.places[near]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of each text's ids."""
         flat, counts = [], np.zeros(len(texts), np.int64)
         for first, last in grouped([len(t) for t in texts], GROUP_CHARS):
-            if len(self.known) > self.most_pieces:
+            if self.count > self.most_pieces:
                 self.forget()
             part = texts[first:last]
             plain = [self._is_plain(text) for text in part]
@@ -111,9 +123,10 @@ class PieceEncoder:
 
     def _any(self, text: str) -> tuple[np.ndarray, int]:
         pieces = self.cut_any(text)
-        unique = list(dict.fromkeys(pieces))
-        place = dict(zip(unique, self._places(unique, unique.__getitem__).tolist()))
-        at = np.fromiter(map(place.__getitem__, pieces), np.int64, len(pieces))
+        new = [piece for piece in dict.fromkeys(pieces) if piece not in self.texts]
+        if new:
+            self.texts.update(zip(new, self._learn(new).tolist()))
+        at = np.fromiter(map(self.texts.__getitem__, pieces), np.int64, len(pieces))
         return gathered(self.ids, self.starts[at], self.lengths[at]), int(self.lengths[at].sum())
 
     def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -127,11 +140,18 @@ class PieceEncoder:
         for i in np.flatnonzero(ends - starts > LONGEST_HASHED).tolist():
             hashes[i] = self.long.setdefault(data[starts[i] : ends[i]].tobytes(), len(self.long))
         pieces = pa.array(hashes).dictionary_encode()
-        keys, at = pieces.dictionary, pieces.indices.to_numpy()
-        where = np.zeros(len(keys), np.int64)
+        hashes, at = pieces.dictionary.to_numpy(), pieces.indices.to_numpy()
+        where = np.zeros(len(hashes), np.int64)
         where[at] = np.arange(len(at))
-        piece_of = lambda i: data[starts[where[i]] : ends[where[i]]].tobytes().decode("latin-1")
-        at = self._places(keys.to_pylist(), piece_of)[at]
+
+        def pieces_at(chosen: np.ndarray) -> list[str]:
+            # Cut out all at once, each with a place for a zero byte, which plain texts do not hold.
+            begin, size = starts[where[chosen]], (ends - starts)[where[chosen]] + 1
+            line = gathered(np.append(data, np.uint8(0)), begin, size)
+            line[np.cumsum(size) - 1] = 0
+            return line.tobytes().decode("latin-1").split("\0")[:-1]
+
+        at = self._places_of_hashes(hashes, pieces_at)[at]
         lengths = self.lengths[at]
         through = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(starts, begins)]
         return gathered(self.ids, self.starts[at], lengths), np.diff(through)

@@ -32,7 +32,7 @@ CODE_BITS = 18
 ROW_IDS = 1 << 18
 _LINE_PIECES = 256
 #: Pieces remembered where ids are only counted, beside other work in the same process.
-_COUNTED_PIECES = 150_000
+_COUNTED_PIECES = 400_000
 #: Bytes of text whose ids are counted at once: each takes some fifty bytes of memory meanwhile.
 _COUNTED_BYTES = 1 << 19
 
