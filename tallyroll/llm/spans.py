@@ -63,5 +63,7 @@ def grouped(sizes, limit: int):
 def text_parts(texts: pa.Array, limit: int = 1 << 19) -> Iterator[list[str | None]]:
     """The texts of a batch in lists of about ``limit`` bytes, so that few of them exist as Python
     strings at a time."""
+    # Arrow keeps the memory of earlier batches for itself unless told to return it.
+    pa.default_memory_pool().release_unused()
     for first, last in grouped(pc.binary_length(texts).fill_null(0).to_pylist(), limit):
         yield texts[first:last].to_pylist()

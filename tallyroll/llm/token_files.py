@@ -117,6 +117,7 @@ def token_counter(tokenizer_file: str):
             yield pa.array(np.concatenate(counts), pa.int64())
         # The worker may go on to tasks of other jobs, which need the memory.
         pieces.forget()
+        pa.default_memory_pool().release_unused()
 
     return count
 
